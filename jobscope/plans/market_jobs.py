@@ -20,11 +20,6 @@ def tech_job_index(spark: SparkSession, data_dir: str, crawls: Iterable[str] | N
     return load_ads(spark, data_dir, crawls)
 
 
-def index_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The URL index read with its declared schema."""
-    return load_index(spark, data_dir)
-
-
 def crawl_filter(spark: SparkSession, data_dir: str, crawl: str = "CC-MAIN-2023-39", subset: str = "warc",
                  allowed: Iterable[str] | None = None, predicate=None) -> DataFrame:
     """Index rows of one crawl and subset (validated), plus an optional predicate."""
