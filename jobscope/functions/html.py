@@ -62,15 +62,22 @@ def _decode_entity(s: Column) -> Column:
 def decode_entities(text: Column) -> Column:
     """Decode &amp; (also without ';'), &lt;, &gt;, &quot;, &nbsp; and numeric references in one pass.
 
-    The text is split at entities and rejoined with each entity decoded, so a
-    decoded '&' is never decoded again.
+    With numeric references present, the text is split at entities and
+    rejoined with each entity decoded, so a decoded '&' is never decoded
+    again. Without them the same result comes from plain replacements, with
+    &amp last so that its '&' cannot start another entity.
     """
     pieces = F.split(text, ENTITY_PATTERN, -1)
     ents = F.regexp_extract_all(text, F.lit(ENTITY_PATTERN), 0)
     decoded = F.transform(F.transform(ents, _entity_with_codepoint), _decode_entity)
     joined = F.array_join(
         F.transform(pieces, lambda p, i: F.concat(p, F.coalesce(F.try_element_at(decoded, i + 1), F.lit("")))), "")
-    return F.when(text.contains("&"), joined).otherwise(text)
+    plain = text
+    for k, v in NAMED_ENTITIES.items():
+        if not k.startswith("&amp"):
+            plain = F.replace(plain, F.lit(k), F.lit(v))
+    plain = F.regexp_replace(plain, "&amp;?", "&")
+    return F.when(~text.contains("&"), text).when(text.contains("&#"), joined).otherwise(plain)
 
 
 def strip_markup(fragment: Column) -> Column:
@@ -104,8 +111,18 @@ def element_content(html: Column, tag: str) -> Column:
 
 
 def body_content(html: Column) -> Column:
-    """Raw content after the first body start tag, up to '</body>' or the end ('' if no body)."""
-    return F.regexp_extract(html, rf"(?is){_start_tag('body')}(.*?)(?:</body\s*>|\z)", 1)
+    """Raw content after the first body start tag, up to the next '</body>' or the end ('' if no body).
+
+    The start tag is found by one regex search and the end by a plain
+    case-insensitive search, avoiding a lazy scan over the whole page.
+    """
+    start_tag = rf"(?i){_start_tag('body')}"
+    pos = F.regexp_instr(html, F.lit(start_tag))
+    start = pos + F.length(F.regexp_extract(html, start_tag, 0))
+    rest = F.substring(html, start, F.lit(2**31 - 1))
+    end = F.locate("</body>", F.lower(rest))
+    return (F.when(F.coalesce(pos, F.lit(0)) == 0, F.lit(""))
+            .when(end == 0, rest).otherwise(F.substring(rest, F.lit(1), end - 1)))
 
 
 def page_title(html: Column) -> Column:

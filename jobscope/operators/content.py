@@ -22,7 +22,7 @@ from jobscope.operators.pages import (
     pointed_records,
     pointer_counts,
 )
-from jobscope.operators.records import html_column, response_records, with_text
+from jobscope.operators.records import html_column, response_records, spread_records, with_text
 from jobscope.operators.selection import sample_order
 from jobscope.vocab import (
     ENTRY_LEVEL_PATTERN,
@@ -111,7 +111,7 @@ def qualification_terms_of(records: DataFrame) -> DataFrame:
 
 
 def _html(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    return records.select("record_id", *keep, html_column(F.col("payload"), F.col("http_headers")).alias("html"))
+    return spread_records(records).select("record_id", *keep, html_column(F.col("payload"), F.col("http_headers")).alias("html"))
 
 
 # ------------------------------------------------------------- ads with pages

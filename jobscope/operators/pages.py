@@ -33,6 +33,20 @@ def fits(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-repartition df by keys when it has fewer partitions than the cluster has cores.
+
+    A table stored as one Parquet row group is scanned by one task; heavy
+    per-row text work on it would then run on one core. Large tables are
+    split by the scan already and are returned unchanged, so no extra
+    shuffle happens at scale.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want, *keys)
+    return df
+
+
 def pointer_columns(df: DataFrame) -> DataFrame:
     """The pointer columns with the offset widened to a long on both sides."""
     return df.withColumn("warc_record_offset", F.col("warc_record_offset").cast("bigint"))
@@ -56,7 +70,7 @@ def pointed_records(records: DataFrame, pointers: DataFrame, max_rows: int = DEF
     """Response records at the given pointers (semi-join; records are not duplicated)."""
     keys = pointer_columns(pointers.select(*POINTER)).distinct()
     resp = pointer_columns(response_records(records))
-    return join_small_or_shuffled(resp, keys, POINTER, "left_semi", max_rows)
+    return spread(join_small_or_shuffled(resp, keys, POINTER, "left_semi", max_rows), "record_id")
 
 
 def attach_to_ads(pages: DataFrame, ads: DataFrame, ad_cols: list[str],

@@ -26,6 +26,13 @@ def response_records(records: DataFrame) -> DataFrame:
     return records.where(warc_type_of(F.col("record_headers")) == "response")
 
 
+def spread_records(records: DataFrame) -> DataFrame:
+    """Records spread over the cluster's cores when the stored table has too few splits."""
+    from jobscope.operators.pages import spread
+
+    return spread(records, "record_id")
+
+
 def _fields(records: DataFrame, header: str | None = None) -> DataFrame:
     """All typed fields of each record, header maps built once."""
     maps = records.select(
@@ -74,7 +81,8 @@ def html_column(payload: Column, http_headers: Column) -> Column:
 
 def payload_html(records: DataFrame) -> DataFrame:
     """Every record's payload as an HTML string; '' when there is no payload."""
-    return records.select("record_id", html_column(F.col("payload"), F.col("http_headers")).alias("html"))
+    return spread_records(records).select("record_id",
+                                          html_column(F.col("payload"), F.col("http_headers")).alias("html"))
 
 
 def with_text(df: DataFrame, html: str = "html", keep: list[str] | None = None, sep: str = " ") -> DataFrame:

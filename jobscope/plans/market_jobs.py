@@ -11,7 +11,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobscope.operators import market, selection
+from jobscope.operators import approx, groups, market, selection
 from jobscope.plans.data import load_ads, load_calendar, load_index
 
 
@@ -135,3 +135,16 @@ def repeat_capture_report(spark: SparkSession, data_dir: str, crawls: Iterable[s
 
 def distinct_ads_by_month(spark: SparkSession, data_dir: str, crawls: Iterable[str] | None = None) -> DataFrame:
     return market.distinct_ads_by_month(load_ads(spark, data_dir, crawls))
+
+
+def approx_distinct_posters(spark: SparkSession, data_dir: str, crawls: Iterable[str] | None = None) -> DataFrame:
+    return approx.approx_distinct_posters(load_ads(spark, data_dir, crawls))
+
+
+def approx_poster_volume_quantiles(spark: SparkSession, data_dir: str,
+                                   crawls: Iterable[str] | None = None) -> DataFrame:
+    return approx.approx_poster_volume_quantiles(load_ads(spark, data_dir, crawls))
+
+
+def syndicated_ad_groups(spark: SparkSession, data_dir: str, crawls: Iterable[str] | None = None) -> DataFrame:
+    return groups.syndicated_ad_groups(load_ads(spark, data_dir, crawls))

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobscope.operators import content, pages, records, selection
+from jobscope.operators import approx, content, pages, records, selection
 from jobscope.plans.data import load_ads, load_index, load_records
 from jobscope.session import run_dir
 
@@ -116,3 +116,10 @@ def cdx_lines(spark: SparkSession, data_dir: str, include_additional: bool = Tru
     path = out_path or f"{run_dir(spark, 'cdx')}/lines"
     lines.write.mode("overwrite").text(path)
     return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def approx_top_words(spark: SparkSession, data_dir: str, crawls: Iterable[str] | None = None,
+                     support: float = 0.001, error: float = 0.00025) -> DataFrame:
+    """Frequent words on tech job ad pages from mergeable heavy-hitter summaries."""
+    weighted = content.page_words(load_ads(spark, data_dir, crawls), load_records(spark, data_dir))
+    return approx.approx_top_words(weighted, support, error)
