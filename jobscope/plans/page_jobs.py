@@ -13,8 +13,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobscope.operators import approx, content, pages, records, selection
-from jobscope.plans.data import load_ads, load_index, load_records
+from jobscope.operators import approx, classify, content, pages, records, selection
+from jobscope.plans.data import load_ads, load_index, load_labels, load_records
 from jobscope.session import run_dir
 
 
@@ -123,3 +123,13 @@ def approx_top_words(spark: SparkSession, data_dir: str, crawls: Iterable[str] |
     """Frequent words on tech job ad pages from mergeable heavy-hitter summaries."""
     weighted = content.page_words(load_ads(spark, data_dir, crawls), load_records(spark, data_dir))
     return approx.approx_top_words(weighted, support, error)
+
+
+def tech_job_classifier(spark: SparkSession, data_dir: str, folds: int = 4) -> DataFrame:
+    """Learned tech-job-ad scores for every response record with text."""
+    return classify.tech_job_classifier(load_records(spark, data_dir), load_labels(spark, data_dir), folds)
+
+
+def entry_level_classifier(spark: SparkSession, data_dir: str, folds: int = 4) -> DataFrame:
+    """Learned entry-level scores for every response record with text."""
+    return classify.entry_level_classifier(load_records(spark, data_dir), load_labels(spark, data_dir), folds)
