@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.operators.market import POSTER
+from jobscope.session import ship_by_value
 
 
 def approx_distinct_posters(ads: DataFrame, rsd: float = 0.01, poster: str = POSTER) -> DataFrame:
@@ -75,6 +76,7 @@ def approx_top_words(weighted_words: DataFrame, support: float = 0.001, error: f
     (support - error) * T does.
     """
     counters = int(1 / error) + 1
+    ship_by_value(__name__)
     summaries = weighted_words.select("word", F.col("n").cast("bigint").alias("n")).mapInPandas(
         _misra_gries(counters), "word string, est bigint")
     merged = summaries.groupBy("word").agg(F.sum("est").alias("est"))

@@ -50,20 +50,6 @@ def index_sample(spark: SparkSession, data_dir: str, n: int = 1000) -> DataFrame
     return selection.index_sample(load_ads(spark, data_dir), n)
 
 
-def merge_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The job index split by crawl, with columns shuffled per part, merged back by name."""
-    ads = load_ads(spark, data_dir)
-    crawls = [r[0] for r in ads.select("crawl").distinct().orderBy("crawl").collect()]
-    parts = []
-    for i, c in enumerate(crawls):
-        part = ads.where(ads["crawl"] == c)
-        cols = part.columns[::-1] if i % 2 else part.columns
-        parts.append(part.select(*cols))
-    if not parts:
-        return ads
-    return selection.merge_indexes(parts)
-
-
 def postings_by_month(spark: SparkSession, data_dir: str, crawls: Iterable[str] | None = None) -> DataFrame:
     return market.postings_by_month(load_ads(spark, data_dir, crawls))
 
