@@ -65,9 +65,9 @@ def export_job_index(spark: SparkSession, index_path: str, out_root: str, allowe
 
 def write_index_csv(ads: DataFrame, out_root: str) -> None:
     """The job index as headed CSV, one folder per crawl, replacing only the crawls written."""
-    from jobscope.sources.formats import CSV_OPTIONS
+    from jobscope.sources.formats import CSV_WRITE_OPTIONS
 
-    (ads.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**CSV_OPTIONS)
+    (ads.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**CSV_WRITE_OPTIONS)
      .option("header", "true").partitionBy("crawl").csv(out_root))
 
 

@@ -19,7 +19,7 @@ from jobscope.schemas import DAILY_WORDS_SCHEMA
 from jobscope.session import run_dir
 from jobscope.sources import index as index_src
 from jobscope.sources import sinks
-from jobscope.sources.formats import CSV_OPTIONS
+from jobscope.sources.formats import CSV_OPTIONS, CSV_WRITE_OPTIONS
 
 
 def _stored_index(spark: SparkSession, data_dir: str, folder: str, stored_root: str | None) -> DataFrame:
@@ -50,7 +50,7 @@ def job_trends_report(spark: SparkSession, data_dir: str, stored_root: str | Non
     series = market.daily_series(ads)
     out_dir = out_dir or f"{folder}/trends"
     (series.repartition(4, "series").sortWithinPartitions("series", "fetch_date").write.mode("overwrite")
-     .options(**CSV_OPTIONS).option("header", "true").partitionBy("series").csv(out_dir))
+     .options(**CSV_WRITE_OPTIONS).option("header", "true").partitionBy("series").csv(out_dir))
     return series.orderBy("series", "fetch_date")
 
 

@@ -9,7 +9,7 @@ values.
 from __future__ import annotations
 
 CSV_OPTIONS: dict[str, str] = {
-    # NULL is written as \N, so an empty string stays an empty string.
+    # NULL is written as \N and an empty string as "", so each reads back as itself.
     "nullValue": "\\N",
     "emptyValue": "",
     # RFC 4180 quoting: a quote inside a value is doubled.
@@ -25,3 +25,6 @@ CSV_OPTIONS: dict[str, str] = {
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
 }
+
+# Writers quote the empty string; readers turn "" back into an empty string.
+CSV_WRITE_OPTIONS: dict[str, str] = dict(CSV_OPTIONS, emptyValue='""')

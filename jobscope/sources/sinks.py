@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobscope.sources.formats import CSV_OPTIONS
+from jobscope.sources.formats import CSV_OPTIONS, CSV_WRITE_OPTIONS
 
 WRITE_MODES = ("errorifexists", "overwrite", "append", "ignore")
 
@@ -34,7 +34,7 @@ def write_csv(df: DataFrame, path: str, delimiter: str = ",", header: bool = Fal
             out = out.repartition(num_files)
     if order_by:
         out = out.sortWithinPartitions(*order_by)
-    writer = (out.write.mode(mode).options(**CSV_OPTIONS)
+    writer = (out.write.mode(mode).options(**CSV_WRITE_OPTIONS)
               .option("sep", delimiter).option("header", "true" if header else "false"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
