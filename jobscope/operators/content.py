@@ -78,6 +78,16 @@ def words(text: Column) -> Column:
     return F.filter(F.split(text, " ", -1), lambda w: w != "")
 
 
+def explode_strings(arr: Column | str, name: str) -> Column:
+    """One row per element of a string array, as a generator column named name.
+
+    Written as inline over structs: on arrays built by higher-order functions
+    (filter, transform) this runs tens of times faster than explode.
+    """
+    arr = F.col(arr) if isinstance(arr, str) else arr
+    return F.inline(F.transform(arr, lambda x: F.struct(x.alias(name))))
+
+
 def warc_day(record_headers: Column) -> Column:
     """First 10 characters of the WARC-Date header as a DATE (NULL if unparseable)."""
     values = F.transform(F.filter(record_headers, lambda h: F.lower(h["name"]) == "warc-date"), lambda h: h["value"])
@@ -107,7 +117,8 @@ def section_lines_of(records: DataFrame) -> DataFrame:
 def qualification_terms_of(records: DataFrame) -> DataFrame:
     """One row per qualification term occurrence in each response record's section."""
     sec = section_lines_of(records)
-    return sec.select("record_id", F.explode(qualification_terms(F.col("lines"))).alias("term"))
+    terms = sec.select("record_id", qualification_terms(F.col("lines")).alias("terms"))
+    return terms.select("record_id", explode_strings("terms", "term"))
 
 
 def _html(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -183,7 +194,7 @@ def qualification_counts(ads: DataFrame, records: DataFrame, max_rows: int = DEF
         return sec.select(*POINTER, qualification_terms(F.col("lines")).alias("terms")).where(F.size("terms") > 0)
 
     weighted = _weighted_pages(ads, records, derive, (), max_rows)
-    return (weighted.select(F.explode("terms").alias("term"), "n").groupBy("term")
+    return (weighted.select(explode_strings("terms", "term"), "n").groupBy("term")
             .agg(F.sum("n").cast("bigint").alias("count"))
             .orderBy(F.col("count").desc(), F.col("term").asc()))
 
@@ -201,7 +212,7 @@ def page_words(ads: DataFrame, records: DataFrame, with_date: bool = False, by:
     """One row per word occurrence on the ads' pages, weighted by ad multiplicity n."""
     weighted = _weighted_pages(ads, records, _words_derive(with_date), by, max_rows)
     cols = list(by) + (["date"] if with_date else [])
-    return weighted.select(*cols, F.explode("words").alias("word"), "n")
+    return weighted.select(*cols, explode_strings("words", "word"), "n")
 
 
 def word_count(ads: DataFrame, records: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
