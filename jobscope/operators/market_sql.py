@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the index-side questions, over tables registered as views.
+"""Check SQL (DuckDB dialect) for the index-side questions, over tables registered as views.
 
 Each constant states in plain SQL what the matching operator computes, so a
 test can run it on DuckDB over the same Parquet tables and compare. They are

@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB reference SQL over the same Parquet tables."""
+"""Comparing Spark results with DuckDB check SQL over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -46,5 +46,5 @@ def rows_of_sql(con, sql: str) -> list[tuple]:
 
 def assert_same(df, con, sql: str) -> None:
     got, want = rows_of_spark(df), rows_of_sql(con, sql)
-    assert len(got) == len(want), f"{len(got)} rows, reference has {len(want)}"
+    assert len(got) == len(want), f"{len(got)} rows, the check SQL has {len(want)}"
     assert got == want

@@ -1,4 +1,4 @@
-"""Index-side queries against reference SQL on DuckDB, and the job-ad rules on built rows."""
+"""Index-side queries against check SQL on DuckDB, and the job-ad rules on built rows."""
 
 from __future__ import annotations
 
@@ -39,12 +39,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, query, sql):
+def test_matches_check_sql(spark, sf001, name, query, sql):
     assert_same(query(spark, sf001), duck(sf001), sql)
 
 
 @pytest.mark.parametrize("name,query,sql", CASES[:12], ids=[c[0] for c in CASES[:12]])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name, query, sql):
+def test_matches_check_sql_on_odd_rows(spark, odd_dir, name, query, sql):
     assert_same(query(spark, odd_dir), duck(odd_dir), sql)
 
 
