@@ -53,12 +53,17 @@ def section_lines(html: Column, pattern: str = QUALIFICATION_LINE_PATTERN,
                   n_lines: int = QUALIFICATION_SECTION_LINES) -> Column:
     """The first line matching pattern and the lines after it, n_lines in all; [] if none.
 
-    Lines are the pieces of the raw HTML split on '\\n'.
+    Lines are the pieces of the raw HTML split on '\\n'. One regex search finds
+    the first match; the section starts at the beginning of that line, and
+    only n_lines pieces are split off, so long pages are not cut into lines.
     """
-    lines = F.split(html, "\n", -1)
-    idx = F.array_position(F.transform(lines, lambda line: line.rlike(pattern)), True).cast("int")
-    return F.when(idx > 0, F.slice(lines, F.greatest(idx, F.lit(1)), F.lit(n_lines))).otherwise(
-        F.array().cast("array<string>"))
+    pos = F.regexp_instr(html, F.lit(pattern))
+    before = F.substring(html, F.lit(1), pos - 1)
+    back = F.locate("\n", F.reverse(before))
+    start = F.when(back == 0, F.lit(1)).otherwise(F.length(before) - back + 2)
+    rest = F.substring(html, start, F.lit(2**31 - 1))
+    lines = F.slice(F.split(rest, "\n", n_lines + 1), 1, n_lines)
+    return F.when(F.coalesce(pos, F.lit(0)) > 0, lines).otherwise(F.array().cast("array<string>"))
 
 
 def qualification_terms(lines: Column, terms: Sequence[str] = QUALIFICATION_TERMS) -> Column:
