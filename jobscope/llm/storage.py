@@ -1,0 +1,18 @@
+"""Intermediate tables of jobs that read a result more than once."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from jobscope.session import run_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write df as Parquet below the cluster's shared folder and read it back.
+
+    This cuts the lineage, survives the loss of executors, and lets Spark plan
+    later joins by the table's real size.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
