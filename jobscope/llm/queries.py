@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobscope.llm import packing, simhash, token_counts
+from jobscope.llm import decontaminate, line_dedup, packing, simhash, token_counts
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -46,3 +46,13 @@ def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint over four-word shingles and its group of near duplicates."""
     groups = simhash.near_duplicate_groups(_table(spark, data_dir, "documents"), shingle_words=4, distance=4)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier line of the corpus already says."""
+    return line_dedup.dedup_lines(_table(spark, data_dir, "documents"))
+
+
+def benchmark_items_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents contain which benchmark items, and how much of them."""
+    return decontaminate.find_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
