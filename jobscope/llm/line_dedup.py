@@ -63,24 +63,35 @@ def repeated_lines(docs: DataFrame, similarity: float) -> DataFrame:
     postings = sets.select(
         "set", "first", size.alias("size"), F.posexplode(F.slice("words", F.lit(1), (size - need + 1).cast("int"))).alias("at", "word")
     )
-    a, b = postings.alias("a"), postings.alias("b")
-    shared = F.ceil((F.col("a.size") + F.col("b.size")) * t / (1 + t) - 1e-9)
-    left_over = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
-    pairs = (
-        a.join(
-            b,
-            (F.col("a.word") == F.col("b.word"))
-            & (F.col("a.first") < F.col("b.first"))
-            & (F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * t - 1e-9)
-            & (left_over >= shared),
+    holders = postings.groupBy("word").agg(F.count("*").alias("holders"), F.min("first.doc_id").alias("lead"))
+    postings = stored(postings.join(holders.where("holders > 1").drop("holders"), "word"), "postings")
+
+    def like_earlier(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        """The sets of `later` that are similar to an earlier one of `earlier`."""
+        a, b = earlier.alias("a"), later.alias("b")
+        shared = F.ceil((F.col("a.size") + F.col("b.size")) * t / (1 + t) - 1e-9)
+        left_over = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
+        pairs = (
+            a.join(
+                b,
+                (F.col("a.word") == F.col("b.word"))
+                & (F.col("a.first") < F.col("b.first"))
+                & (F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * t - 1e-9)
+                & (left_over >= shared),
+            )
+            .select(F.col("a.set").alias("earlier"), F.col("b.set").alias("later"))
+            .distinct()
         )
-        .select(F.col("a.set").alias("earlier"), F.col("b.set").alias("later"))
-        .distinct()
-    )
-    words = sets.select("set", "words")
-    met = pairs.join(words.toDF("earlier", "x"), "earlier").join(words.toDF("later", "y"), "later")
-    both = F.size(F.array_intersect("x", "y"))
-    alike = met.where(both >= (F.size("x") + F.size("y") - both) * t - 1e-9).select(F.col("later").alias("set")).distinct()
+        words = sets.select("set", "words")
+        met = pairs.join(words.toDF("earlier", "x"), "earlier").join(words.toDF("later", "y"), "later")
+        both = F.size(F.array_intersect("x", "y"))
+        return met.where(both >= (F.size("x") + F.size("y") - both) * t - 1e-9).select(F.col("later").alias("set")).distinct()
+
+    # A passage that thousands of documents vary is mostly settled by its first holder, so
+    # only the sets still open meet all others.
+    settled = stored(like_earlier(postings, postings.where(F.equal_null("first.doc_id", "lead"))), "settled-lines")
+    still_open = postings.join(settled, "set", "left_anti")
+    alike = settled.unionByName(like_earlier(still_open, postings))
     firsts = sets.select("set", "first").join(alike.withColumn("near", F.lit(True)), "set", "left")
     return (
         lines.select("set", "place")
