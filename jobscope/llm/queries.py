@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobscope.llm import decontaminate, line_dedup, packing, simhash, token_counts
+from jobscope.llm import decontaminate, language, line_dedup, packing, simhash, token_counts
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -56,3 +56,10 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 def benchmark_items_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents contain which benchmark items, and how much of them."""
     return decontaminate.find_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document; a fifth of them is never learned from."""
+    docs = _table(spark, data_dir, "documents")
+    found = language.identify(docs.select("doc_id", "text"), language.learn(docs.where(~language.held_out())))
+    return found.select("doc_id", language.held_out().alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
