@@ -10,14 +10,12 @@ verified by counting all shared shingles.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobscope.llm.membership import marked, membership_filter
 from jobscope.llm.storage import stored
 
-#: 64-bit words of the filter that holds all items' shingles: a table of fixed size.
-FILTER_WORDS = 1 << 16
-
 
 def _shingled(table: DataFrame, key: str, n: int) -> DataFrame:
     """The key and, as shingles, the hashes of all runs of n words; null for shorter texts.
@@ -39,16 +37,6 @@ def _exploded(table: DataFrame, key: str) -> DataFrame:
     return table.select(key, F.explode_outer("shingles").alias("shingle")).where("shingle IS NOT NULL")
 
 
-def _filter(hashes: DataFrame) -> Column:
-    """One array value with a bit set for each shingle hash; others are rarely set."""
-    slot = F.pmod(F.shiftright("shingle", 6), F.lit(FILTER_WORDS)).cast("int")
-    bit = F.expr("shiftleft(1L, cast(shingle & 63 AS INT))")
-    used = hashes.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits"))
-    slots = hashes.sparkSession.range(FILTER_WORDS).select(F.col("id").cast("int").alias("slot"))
-    every = slots.join(used, "slot", "left").select(F.struct("slot", F.coalesce("bits", F.lit(0)).alias("bits")).alias("s"))
-    return stored(every.agg(F.sort_array(F.collect_list("s")).getField("bits").alias("bits")), "item-filter").scalar()
-
-
 def find_items(docs: DataFrame, items: DataFrame, containment: float = 0.8, shingle_words: int = 5) -> DataFrame:
     """One row for each document and item it contains: doc_id, item_id, shared, item_shingles, containment.
 
@@ -66,11 +54,8 @@ def find_items(docs: DataFrame, items: DataFrame, containment: float = 0.8, shin
     ranked = listed.groupBy("item_id").agg(F.sort_array(F.collect_list("shingle")).alias("all"), F.first(sketch_length).alias("n"))
     sketches = ranked.select("item_id", F.explode(F.slice("all", F.lit(1), F.col("n").cast("int"))).alias("shingle"))
 
-    known = lambda h: (
-        F.getbit(F.col("filter")[F.pmod(F.shiftright(h, 6), F.lit(FILTER_WORDS)).cast("int")], h.bitwiseAND(F.lit(63)).cast("int")) == 1
-    )
-    met = _shingled(docs, "doc_id", shingle_words).withColumn("filter", _filter(listed))
-    met = _exploded(met.select("doc_id", F.filter("shingles", known).alias("shingles")), "doc_id")
+    met = _shingled(docs, "doc_id", shingle_words).withColumn("marks", membership_filter(listed.select("shingle")))
+    met = _exploded(met.select("doc_id", F.filter("shingles", lambda h: marked(F.col("marks"), h)).alias("shingles")), "doc_id")
     met = stored(met, "met-shingles").distinct()
 
     candidates = met.join(sketches, "shingle").select("doc_id", "item_id").distinct()

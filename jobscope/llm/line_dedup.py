@@ -13,20 +13,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobscope.llm.membership import marked, membership_filter
 from jobscope.llm.storage import stored
 
 #: Word frequencies are kept by word hash, in a table of this fixed size.
 FREQUENCY_SLOTS = 1 << 16
 
 
+def _words(text: str | Column) -> Column:
+    """Lower-cased words between white space, with empty ones; a plain split is fast."""
+    return F.split(F.translate(F.lower(text), "\t\n\r\x0b\x0c", "     "), " ")
+
+
 def _lines(docs: DataFrame) -> DataFrame:
-    """doc, doc_id, line (its number from 0) and the hashes of its words, for lines with words."""
-    words = F.array_remove(F.split(F.lower("text_line"), r"[\x20\x09-\x0D]+"), "")
-    return (
-        docs.select("doc", "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text_line"))
-        .where(F.col("text_line").rlike(r"[^\x20\x09-\x0D]"))
-        .select("doc", "doc_id", "line", F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
-    )
+    """doc_id, doc, line (its number from 0) and said (its text) of the lines with words."""
+    lines = docs.select("doc_id", "doc", F.posexplode_outer(F.split("text", "\n")).alias("line", "said"))
+    return lines.where(F.col("said").rlike(r"[^\x20\x09-\x0D]"))
+
+
+def _word_set(said: str) -> Column:
+    return F.array_distinct(F.transform(F.array_remove(_words(said), ""), lambda w: F.xxhash64(w)))
 
 
 def _slot(word_hash: Column) -> Column:
@@ -35,16 +41,27 @@ def _slot(word_hash: Column) -> Column:
 
 def word_frequencies(docs: DataFrame) -> Column:
     """How often the words of each hash slot occur in all documents, as one array value."""
-    counted = (
-        docs.select(F.explode_outer(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word"))
-        .groupBy(_slot(F.xxhash64("word")).alias("slot"))
-        .count()
-    )
+    counted = docs.select(F.explode_outer(_words("text")).alias("word")).groupBy(_slot(F.xxhash64("word")).alias("slot")).count()
     slots = docs.sparkSession.range(FREQUENCY_SLOTS).select(F.col("id").cast("int").alias("slot"))
     every = slots.join(counted, "slot", "left").select(F.struct("slot", F.coalesce("count", F.lit(0)).alias("n")).alias("s"))
     return stored(every.agg(F.sort_array(F.collect_list("s")).getField("n").alias("n")), "word-frequencies").scalar()
 
 
+def _met_postings(sets: DataFrame) -> DataFrame:
+    """A row for each set and prefix word that it shares with another set.
+
+    lead is the smallest doc_id that holds the word. All columns are used on both sides
+    of the join, so that both read the same shuffle.
+    """
+    postings = sets.select(
+        "set", F.col("first.doc_id").alias("doc_id"), "size", F.posexplode_outer("prefix").alias("at", "word")
+    ).repartition("word")
+    holders = postings.groupBy("word").agg(
+        F.min("doc_id").alias("lead"), F.min("set").alias("low"), F.max("set").alias("high"), F.max("size"), F.max("at")
+    )
+    return postings.join(holders.where("low < high").select("word", "lead"), "word")
+
+
 def repeated_lines(docs: DataFrame, similarity: float) -> DataFrame:
     """doc and line of each line whose word set is at least `similarity` like an earlier line's.
 
@@ -52,22 +69,26 @@ def repeated_lines(docs: DataFrame, similarity: float) -> DataFrame:
     """
     t = F.lit(float(similarity))
     rarity = lambda h: F.shiftleft(F.col("frequency")[_slot(h)], 32).bitwiseOR(h.bitwiseAND(F.lit(0x7FFFFFFF)))
-    ordered = F.transform(F.sort_array(F.transform(F.array_distinct("words"), rarity)), lambda r: r.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int"))
-    place = F.struct("doc_id", "doc", "line")
-    counted = _lines(docs).withColumn("frequency", word_frequencies(docs))
-    lines = stored(counted.select(place.alias("place"), ordered.alias("words")).withColumn("set", F.xxhash64("words")), "lines")
-    sets = lines.groupBy("set").agg(F.min("place").alias("first"), F.first("words").alias("words"))
-
+    ranked = _lines(docs).withColumn("frequency", word_frequencies(docs)).select(
+        F.struct("doc_id", "doc", "line").alias("place"), F.sort_array(F.transform(_word_set("said"), rarity)).alias("words")
+    )
     size = F.size("words")
-    need = F.ceil(size * t - 1e-9)
-    postings = sets.select(
-        "set", "first", size.alias("size"), F.posexplode(F.slice("words", F.lit(1), (size - need + 1).cast("int"))).alias("at", "word")
+    prefix = F.slice("words", F.lit(1), (size - F.ceil(size * t - 1e-9) + 1).cast("int"))
+    lines = ranked.select(
+        "place",
+        F.xxhash64("words").alias("set"),
+        size.alias("size"),
+        F.transform(prefix, lambda r: r.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")).alias("prefix"),
+    )
+    lines = stored(lines, "lines")
+    sets = stored(
+        lines.groupBy("set").agg(F.min("place").alias("first"), F.first("size").alias("size"), F.first("prefix").alias("prefix")),
+        "line-sets",
     )
-    holders = postings.groupBy("word").agg(F.count("*").alias("holders"), F.min("first.doc_id").alias("lead"))
-    postings = stored(postings.join(holders.where("holders > 1").drop("holders"), "word"), "postings")
+    postings = stored(_met_postings(sets), "postings")
 
     def like_earlier(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        """The sets of `later` that are similar to an earlier one of `earlier`."""
+        """The sets of `later` that are similar to a set of `earlier` that comes before them."""
         a, b = earlier.alias("a"), later.alias("b")
         shared = F.ceil((F.col("a.size") + F.col("b.size")) * t / (1 + t) - 1e-9)
         left_over = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
@@ -75,21 +96,30 @@ def repeated_lines(docs: DataFrame, similarity: float) -> DataFrame:
             a.join(
                 b,
                 (F.col("a.word") == F.col("b.word"))
-                & (F.col("a.first") < F.col("b.first"))
+                & (F.col("a.set") != F.col("b.set"))
+                & (F.coalesce("a.doc_id", F.lit(-(2**63))) <= F.coalesce("b.doc_id", F.lit(-(2**63))))
                 & (F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * t - 1e-9)
                 & (left_over >= shared),
             )
             .select(F.col("a.set").alias("earlier"), F.col("b.set").alias("later"))
             .distinct()
         )
-        words = sets.select("set", "words")
-        met = pairs.join(words.toDF("earlier", "x"), "earlier").join(words.toDF("later", "y"), "later")
-        both = F.size(F.array_intersect("x", "y"))
-        return met.where(both >= (F.size("x") + F.size("y") - both) * t - 1e-9).select(F.col("later").alias("set")).distinct()
+        pairs = stored(pairs, "line-pairs")
+        met = pairs.select(F.explode(F.array("earlier", "later")).alias("set")).distinct()
+        met = stored(sets.select("set", "first").join(met, "set"), "met-lines")
+        place = F.xxhash64("doc", "line")
+        marks = membership_filter(met.select(F.xxhash64("first.doc", "first.line").alias("place")))
+        said = _lines(docs).withColumn("marks", marks).where(marked(F.col("marks"), place)).select("doc", "line", "said")
+        words = met.join(said, (F.col("first.doc") == said["doc"]) & (F.col("first.line") == said["line"]))
+        words = stored(words.select("set", "first", _word_set("said").alias("words")).dropDuplicates(["set"]), "met-words")
+        both = pairs.join(words.toDF("earlier", "first_x", "x"), "earlier").join(words.toDF("later", "first_y", "y"), "later")
+        common = F.size(F.array_intersect("x", "y"))
+        alike = common >= (F.size("x") + F.size("y") - common) * t - 1e-9
+        return both.where((F.col("first_x") < F.col("first_y")) & alike).select(F.col("later").alias("set")).distinct()
 
     # A passage that thousands of documents vary is mostly settled by its first holder, so
     # only the sets still open meet all others.
-    settled = stored(like_earlier(postings, postings.where(F.equal_null("first.doc_id", "lead"))), "settled-lines")
+    settled = stored(like_earlier(postings, postings.where(F.equal_null("doc_id", "lead"))), "settled-lines")
     still_open = postings.join(settled, "set", "left_anti")
     alike = settled.unionByName(like_earlier(still_open, postings))
     firsts = sets.select("set", "first").join(alike.withColumn("near", F.lit(True)), "set", "left")
