@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobscope.llm import decontaminate, language, line_dedup, packing, simhash, token_counts
+from jobscope.llm import decontaminate, language, line_dedup, packing, quality, sharding, simhash, token_counts, vectors
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -63,3 +63,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     found = language.identify(docs.select("doc_id", "text"), language.learn(docs.where(~language.held_out())))
     return found.select("doc_id", language.held_out().alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard of eight with equal bytes, and its place there."""
+    dealt = sharding.assign_shards(_table(spark, data_dir, "documents"), shards=8)
+    return dealt.withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+
+
+def similar_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's links of cosine 0.95 or more and its group; the first of a group is kept."""
+    groups = vectors.near_vector_groups(_table(spark, data_dir, "embeddings"), cosine=0.95)
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is junk or abusive, and whether it is kept."""
+    return quality.judge(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
