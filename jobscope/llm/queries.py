@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobscope.llm import decontaminate, language, line_dedup, packing, quality, sharding, simhash, token_counts, vectors
+from jobscope.llm import decontaminate, language, line_dedup, packing, quality, sharding, simhash, token_counts, vectors, word_model
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 
@@ -80,3 +80,11 @@ def similar_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is junk or abusive, and whether it is kept."""
     return quality.judge(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under a word model that never learns from a seventh of them."""
+    number = F.crc32(F.col("doc_id").cast("string"))
+    part = F.when(number % 7 != 2, F.when(F.floor(number / 7) % 10 == 0, 1).otherwise(0))
+    scored = word_model.score_texts(_table(spark, data_dir, "documents"), part)
+    return scored.withColumn("held_out", F.col("part").isNull()).drop("part")
