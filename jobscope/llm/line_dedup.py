@@ -4,8 +4,10 @@ An exact set-similarity join over the distinct word sets of lines. Each set's wo
 are put in one order for the whole corpus, rarest first. Two sets of Jaccard
 similarity t share a word among the first |s| - ceil(t |s|) + 1 of each (prefix
 filter). Pairs that meet there must have sizes within a factor of t (length filter)
-and enough words after the first shared one (positional filter); the Jaccard
-similarity of the pairs left is then computed in full.
+and enough words after the first shared one (positional filter). A 64-bit sketch of each
+set, whose bits flip with its words, drops most other pairs: two sketches never differ in
+more bits than their sets in words. The Jaccard similarity of the pairs left is then
+computed in full.
 """
 
 from __future__ import annotations
@@ -35,6 +37,10 @@ def _word_set(said: str) -> Column:
     return F.array_distinct(F.transform(F.array_remove(_words(said), ""), lambda w: F.xxhash64(w)))
 
 
+def _bit(rank: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), rank.bitwiseAND(F.lit(63)).cast("int"))
+
+
 def _slot(word_hash: Column) -> Column:
     return F.shiftrightunsigned(word_hash, 48).cast("int")
 
@@ -54,10 +60,10 @@ def _met_postings(sets: DataFrame) -> DataFrame:
     of the join, so that both read the same shuffle.
     """
     postings = sets.select(
-        "set", F.col("first.doc_id").alias("doc_id"), "size", F.posexplode_outer("prefix").alias("at", "word")
+        "set", F.col("first.doc_id").alias("doc_id"), "size", "sketch", F.posexplode_outer("prefix").alias("at", "word")
     ).repartition("word")
     holders = postings.groupBy("word").agg(
-        F.min("doc_id").alias("lead"), F.min("set").alias("low"), F.max("set").alias("high"), F.max("size"), F.max("at")
+        F.min("doc_id").alias("lead"), F.min("set").alias("low"), F.max("set").alias("high"), F.max("size"), F.max("at"), F.max("sketch")
     )
     return postings.join(holders.where("low < high").select("word", "lead"), "word")
 
@@ -79,10 +85,11 @@ def repeated_lines(docs: DataFrame, similarity: float) -> DataFrame:
         F.xxhash64("words").alias("set"),
         size.alias("size"),
         F.transform(prefix, lambda r: r.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")).alias("prefix"),
+        F.aggregate("words", F.lit(0).cast("long"), lambda bits, r: bits.bitwiseXOR(_bit(r))).alias("sketch"),
     )
     lines = stored(lines, "lines")
     sets = stored(
-        lines.groupBy("set").agg(F.min("place").alias("first"), F.first("size").alias("size"), F.first("prefix").alias("prefix")),
+        lines.groupBy("set").agg(F.min("place").alias("first"), *(F.first(c).alias(c) for c in ("size", "prefix", "sketch"))),
         "line-sets",
     )
     postings = stored(_met_postings(sets), "postings")
@@ -99,7 +106,8 @@ def repeated_lines(docs: DataFrame, similarity: float) -> DataFrame:
                 & (F.col("a.set") != F.col("b.set"))
                 & (F.coalesce("a.doc_id", F.lit(-(2**63))) <= F.coalesce("b.doc_id", F.lit(-(2**63))))
                 & (F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * t - 1e-9)
-                & (left_over >= shared),
+                & (left_over >= shared)
+                & (F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch"))) <= F.col("a.size") + F.col("b.size") - 2 * shared),
             )
             .select(F.col("a.set").alias("earlier"), F.col("b.set").alias("later"))
             .distinct()

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 
 from jobscope.session import run_dir
 
+#: Removes a query's shuffle files when it ends; a stored table never reads them again.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write df as Parquet below the cluster's shared folder and read it back.
@@ -13,6 +16,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage, survives the loss of executors, and lets Spark plan
     later joins by the table's real size.
     """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.unset(SHUFFLE_CLEANUP) if before is None else spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
