@@ -60,12 +60,12 @@ def _met_postings(sets: DataFrame) -> DataFrame:
     of the join, so that both read the same shuffle.
     """
     postings = sets.select(
-        "set", F.col("first.doc_id").alias("doc_id"), "size", "sketch", F.posexplode_outer("prefix").alias("at", "word")
+        "set", F.coalesce("first.doc_id", F.lit(-(2**63))).alias("doc_id"), "size", "sketch", F.posexplode_outer("prefix").alias("at", "word")
     ).repartition("word")
     holders = postings.groupBy("word").agg(
-        F.min("doc_id").alias("lead"), F.min("set").alias("low"), F.max("set").alias("high"), F.max("size"), F.max("at"), F.max("sketch")
+        F.min("doc_id").alias("lead"), F.count("set").alias("holders"), F.max("size"), F.max("at"), F.max("sketch")
     )
-    return postings.join(holders.where("low < high").select("word", "lead"), "word")
+    return postings.join(holders.where("holders > 1").select("word", "lead", "holders"), "word")
 
 
 def repeated_lines(docs: DataFrame, similarity: float) -> DataFrame:
@@ -104,7 +104,7 @@ def repeated_lines(docs: DataFrame, similarity: float) -> DataFrame:
                 b,
                 (F.col("a.word") == F.col("b.word"))
                 & (F.col("a.set") != F.col("b.set"))
-                & (F.coalesce("a.doc_id", F.lit(-(2**63))) <= F.coalesce("b.doc_id", F.lit(-(2**63))))
+                & (F.col("a.doc_id") <= F.col("b.doc_id"))
                 & (F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * t - 1e-9)
                 & (left_over >= shared)
                 & (F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch"))) <= F.col("a.size") + F.col("b.size") - 2 * shared),
@@ -126,10 +126,10 @@ def repeated_lines(docs: DataFrame, similarity: float) -> DataFrame:
         return both.where((F.col("first_x") < F.col("first_y")) & alike).select(F.col("later").alias("set")).distinct()
 
     # A passage that thousands of documents vary is mostly settled by its first holder, so
-    # only the sets still open meet all others.
-    settled = stored(like_earlier(postings, postings.where(F.equal_null("doc_id", "lead"))), "settled-lines")
-    still_open = postings.join(settled, "set", "left_anti")
-    alike = settled.unionByName(like_earlier(still_open, postings))
+    # only the sets still open meet all others. Words with two holders are done by then.
+    settled = stored(like_earlier(postings, postings.where("doc_id = lead")), "settled-lines")
+    postings = postings.where("holders > 2").drop("lead", "holders")
+    alike = settled.unionByName(like_earlier(postings.join(settled, "set", "left_anti"), postings))
     firsts = sets.select("set", "first").join(alike.withColumn("near", F.lit(True)), "set", "left")
     return (
         lines.select("set", "place")

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobscope.llm.tokenizing import encoder_of, share_tokenizer
+from jobscope.llm.tokenizing import encoder_of, portions, share_tokenizer
 
 CONTEXTS = (2048, 1024, 512, 256)
 STEP_TOKENS = 32 * 2048
@@ -169,7 +169,7 @@ def pack_documents(
             columns = list(zip(*out)) or [()] * len(schema)
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
-        for batch in batches:
+        for batch in portions(batches):
             ids, ends = encoder.encode(batch.column("text"))
             raw, windows = memoryview(ids).cast("B"), []
             for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), ends[:-1].tolist(), ends[1:].tolist()):

@@ -18,6 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobscope.llm.tokenizing import portions
+
 #: Documents that the scorer, and the list of marked words, learn from at most.
 TRAINING_DOCUMENTS = 20_000
 FEATURE_SLOTS = 1 << 18
@@ -134,7 +136,7 @@ def judge(docs: DataFrame, labels: DataFrame, max_documents: int = TRAINING_DOCU
     texts = docs.select("doc_id", F.col("text").cast("string"))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             traits = Traits(batch.column("text"), marked.value)
             patterns = traits.votes @ (1 << np.arange(len(LABELLERS)))
             features = pa.ListArray.from_arrays(pa.array(traits.offsets, pa.int32()), pa.array(traits.features, pa.int32()))
@@ -153,7 +155,7 @@ def judge(docs: DataFrame, labels: DataFrame, max_documents: int = TRAINING_DOCU
     scorer = spark.sparkContext.broadcast(weights)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             traits = Traits(batch.column("text"), marked.value)
             owner = np.repeat(np.arange(len(batch)), np.diff(traits.offsets))
             total = np.bincount(owner, scorer.value[traits.features], len(batch)) + scorer.value[-1]

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobscope.llm.tokenizing import encoder_of, share_tokenizer
+from jobscope.llm.tokenizing import encoder_of, portions, share_tokenizer
 
 
 def prefix_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -31,7 +31,7 @@ def prefix_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(shared)
-        for batch in batches:
+        for batch in portions(batches):
             bounds, characters, tokens = encoder.count(batch.column("text"))
             n_words = np.diff(bounds)
 
