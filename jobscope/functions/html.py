@@ -82,8 +82,8 @@ def decode_entities(text: Column) -> Column:
 
 def strip_markup(fragment: Column) -> Column:
     """An HTML fragment without scripts, styles and comments, other tags turned into spaces."""
-    s = F.regexp_replace(fragment, _SCRIPT_STYLE, "")
-    s = F.regexp_replace(s, _COMMENT, "")
+    # One pass, so that a script tag within a comment, or the other way round, opens nothing.
+    s = F.regexp_replace(fragment, f"{_SCRIPT_STYLE}|{_COMMENT}", "")
     return F.regexp_replace(s, _TAG, " ")
 
 
@@ -113,16 +113,11 @@ def element_content(html: Column, tag: str) -> Column:
 def body_content(html: Column) -> Column:
     """Raw content after the first body start tag, up to the next '</body>' or the end ('' if no body).
 
-    The start tag is found by one regex search and the end by a plain
-    case-insensitive search, avoiding a lazy scan over the whole page.
+    Pieces are split off, not cut by position: regex positions count UTF-16
+    units and substrings count characters, which differ after an emoji.
     """
-    start_tag = rf"(?i){_start_tag('body')}"
-    pos = F.regexp_instr(html, F.lit(start_tag))
-    start = pos + F.length(F.regexp_extract(html, start_tag, 0))
-    rest = F.substring(html, start, F.lit(2**31 - 1))
-    end = F.locate("</body>", F.lower(rest))
-    return (F.when(F.coalesce(pos, F.lit(0)) == 0, F.lit(""))
-            .when(end == 0, rest).otherwise(F.substring(rest, F.lit(1), end - 1)))
+    after = F.get(F.split(html, rf"(?i){_start_tag('body')}", 2), F.lit(1))
+    return F.coalesce(F.get(F.split(after, "(?i)</body>", 2), F.lit(0)), F.lit(""))
 
 
 def page_title(html: Column) -> Column:

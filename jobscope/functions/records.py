@@ -67,7 +67,7 @@ def warc_timestamp(value: Column) -> Column:
 
 def declared_charset(content_type: Column) -> Column:
     """The charset parameter of a Content-Type value, lower-cased; quotes and spaces ignored."""
-    raw = F.regexp_extract(content_type, r"""(?i)charset\s*=\s*["']?\s*([^;"'\s]+)""", 1)
+    raw = F.regexp_extract(content_type, r"""(?i)charset\s*=\s*["']?\s*([^;,"'\s]+)""", 1)
     return F.nullif(F.lower(raw), F.lit(""))
 
 

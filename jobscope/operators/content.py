@@ -15,14 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobscope.operators.pages import (
-    DEFAULT_BROADCAST_ROWS,
     POINTER,
     attach_to_ads,
-    join_small_or_shuffled,
     pointed_records,
     pointer_counts,
 )
-from jobscope.operators.records import html_column, response_records, spread_records, with_text
+from jobscope.operators.records import html_column, response_records, with_text
 from jobscope.operators.selection import sample_order
 from jobscope.vocab import (
     ENTRY_LEVEL_PATTERN,
@@ -57,13 +55,13 @@ def section_lines(html: Column, pattern: str = QUALIFICATION_LINE_PATTERN,
     the first match; the section starts at the beginning of that line, and
     only n_lines pieces are split off, so long pages are not cut into lines.
     """
-    pos = F.regexp_instr(html, F.lit(pattern))
-    before = F.substring(html, F.lit(1), pos - 1)
+    pieces = F.split(html, pattern, 2)
+    before = F.get(pieces, F.lit(0))
     back = F.locate("\n", F.reverse(before))
     start = F.when(back == 0, F.lit(1)).otherwise(F.length(before) - back + 2)
     rest = F.substring(html, start, F.lit(2**31 - 1))
     lines = F.slice(F.split(rest, "\n", n_lines + 1), 1, n_lines)
-    return F.when(F.coalesce(pos, F.lit(0)) > 0, lines).otherwise(F.array().cast("array<string>"))
+    return F.when(F.size(pieces) == 2, lines).otherwise(F.array().cast("array<string>"))
 
 
 def qualification_terms(lines: Column, terms: Sequence[str] = QUALIFICATION_TERMS) -> Column:
@@ -127,22 +125,21 @@ def qualification_terms_of(records: DataFrame) -> DataFrame:
 
 
 def _html(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    return spread_records(records).select("record_id", *keep, html_column(F.col("payload"), F.col("http_headers")).alias("html"))
+    return records.select("record_id", *keep, html_column(F.col("payload"), F.col("http_headers")).alias("html"))
 
 
 # ------------------------------------------------------------- ads with pages
 
-def _weighted_pages(ads: DataFrame, records: DataFrame, derive, by: Sequence[str] = (),
-                    max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def _weighted_pages(ads: DataFrame, records: DataFrame, derive, by: Sequence[str] = ()) -> DataFrame:
     """Derived page columns joined to ad multiplicities (n) and grouping columns.
 
     derive(pages) gets the pointed response records (with POINTER columns)
     and returns POINTER plus small page-level columns.
     """
     ptr = pointer_counts(ads, list(by))
-    pages = pointed_records(records, ptr, max_rows)
+    pages = pointed_records(records, ptr)
     derived = derive(pages)
-    return join_small_or_shuffled(derived, ptr, POINTER, "inner", max_rows)
+    return derived.join(ptr, POINTER, "inner")
 
 
 def _text_of(pages: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
@@ -151,11 +148,11 @@ def _text_of(pages: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
     return with_text(html, keep=keep)
 
 
-def tech_job_pages(ads: DataFrame, records: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def tech_job_pages(ads: DataFrame, records: DataFrame) -> DataFrame:
     """One row per ad with a page: url, fetch_time, record_id, title and text."""
-    pages = pointed_records(records, ads, max_rows)
+    pages = pointed_records(records, ads)
     text = _text_of(pages, [F.col("record_id")]).select(*POINTER, "record_id", "title", "text")
-    joined = attach_to_ads(text, ads, ["url", "fetch_time"], max_rows)
+    joined = attach_to_ads(text, ads, ["url", "fetch_time"])
     return joined.select("url", "fetch_time", "record_id", "title", "text")
 
 
@@ -165,8 +162,7 @@ def cap_per_group(ads: DataFrame, group: str, cap: int) -> DataFrame:
     return ads.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= cap).drop("_rn")
 
 
-def entry_level_experience(ads: DataFrame, records: DataFrame, by_crawl: bool = False, cap: int | None = None,
-                           max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def entry_level_experience(ads: DataFrame, records: DataFrame, by_crawl: bool = False, cap: int | None = None) -> DataFrame:
     """Share of entry-level ads that ask for experience, over ads with a page.
 
     By default one row over all ads; by_crawl gives one row per crawl, and
@@ -182,7 +178,7 @@ def entry_level_experience(ads: DataFrame, records: DataFrame, by_crawl: bool =
         return text.select(*POINTER, entry_level(F.col("text")).alias("el"),
                            requires_experience(F.col("text")).alias("rx"))
 
-    weighted = _weighted_pages(ads, records, derive, by, max_rows)
+    weighted = _weighted_pages(ads, records, derive, by)
     out = weighted.groupBy(*by).agg(
         F.coalesce(F.sum(F.when(F.col("el"), F.col("n"))), F.lit(0)).cast("bigint").alias("entry_level"),
         F.coalesce(F.sum(F.when(F.col("rx"), F.col("n"))), F.lit(0)).cast("bigint").alias("require_experience"))
@@ -191,14 +187,14 @@ def entry_level_experience(ads: DataFrame, records: DataFrame, by_crawl: bool =
     return out.orderBy(*by) if by else out
 
 
-def qualification_counts(ads: DataFrame, records: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def qualification_counts(ads: DataFrame, records: DataFrame) -> DataFrame:
     """Occurrences of each qualification term over the ads' pages, highest first."""
     def derive(pages: DataFrame) -> DataFrame:
         html = pages.select(*POINTER, html_column(F.col("payload"), F.col("http_headers")).alias("html"))
         sec = html.select(*POINTER, section_lines(F.col("html")).alias("lines"))
         return sec.select(*POINTER, qualification_terms(F.col("lines")).alias("terms")).where(F.size("terms") > 0)
 
-    weighted = _weighted_pages(ads, records, derive, (), max_rows)
+    weighted = _weighted_pages(ads, records, derive, ())
     return (weighted.select(explode_strings("terms", "term"), "n").groupBy("term")
             .agg(F.sum("n").cast("bigint").alias("count"))
             .orderBy(F.col("count").desc(), F.col("term").asc()))
@@ -212,23 +208,22 @@ def _words_derive(with_date: bool):
     return derive
 
 
-def page_words(ads: DataFrame, records: DataFrame, with_date: bool = False, by: Sequence[str] = (),
-               max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def page_words(ads: DataFrame, records: DataFrame, with_date: bool = False, by: Sequence[str] = ()) -> DataFrame:
     """One row per word occurrence on the ads' pages, weighted by ad multiplicity n."""
-    weighted = _weighted_pages(ads, records, _words_derive(with_date), by, max_rows)
+    weighted = _weighted_pages(ads, records, _words_derive(with_date), by)
     cols = list(by) + (["date"] if with_date else [])
     return weighted.select(*cols, explode_strings("words", "word"), "n")
 
 
-def word_count(ads: DataFrame, records: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def word_count(ads: DataFrame, records: DataFrame) -> DataFrame:
     """Word frequencies over the text of the ads' pages (split on single spaces)."""
-    return (page_words(ads, records, max_rows=max_rows).groupBy("word")
+    return (page_words(ads, records).groupBy("word")
             .agg(F.sum("n").cast("bigint").alias("count")))
 
 
-def word_count_by_date(ads: DataFrame, records: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def word_count_by_date(ads: DataFrame, records: DataFrame) -> DataFrame:
     """Word frequencies per WARC-Date day of the ads' pages."""
-    return (page_words(ads, records, with_date=True, max_rows=max_rows).groupBy("date", "word")
+    return (page_words(ads, records, with_date=True).groupBy("date", "word")
             .agg(F.sum("n").cast("bigint").alias("count")))
 
 
@@ -243,17 +238,16 @@ def tech_term_trend(daily_words: DataFrame, terms: Sequence[str] = TECH_TERMS, w
             .orderBy("date"))
 
 
-def fetch_coverage(index: DataFrame, ads: DataFrame, records: DataFrame, quality: DataFrame,
-                   max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def fetch_coverage(index: DataFrame, ads: DataFrame, records: DataFrame, quality: DataFrame) -> DataFrame:
     """Per crawl: index rows, ads, ads with a response record, and of those, damaged ones."""
     captures = index.groupBy("crawl").agg(F.count(F.lit(1)).alias("captures"))
     ptr = pointer_counts(ads, ["crawl"])
     q = quality.select(*POINTER, F.col("error").isNotNull().alias("damaged"))
     q = q.withColumn("warc_record_offset", F.col("warc_record_offset").cast("bigint"))
     keys = ptr.select(*POINTER).distinct()
-    pages = join_small_or_shuffled(q, keys, POINTER, "left_semi", max_rows)
+    pages = q.join(keys, POINTER, "left_semi")
     per_crawl_ads = ptr.groupBy("crawl").agg(F.sum("n").alias("ads"))
-    with_page = (join_small_or_shuffled(pages, ptr, POINTER, "inner", max_rows).groupBy("crawl")
+    with_page = (pages.join(ptr, POINTER, "inner").groupBy("crawl")
                  .agg(F.sum("n").alias("ads_with_page"), F.sum(F.when(F.col("damaged"), F.col("n"))).alias("ads_damaged")))
     out = (captures.join(per_crawl_ads, "crawl", "left").join(with_page, "crawl", "left")
            .select("crawl", "captures",

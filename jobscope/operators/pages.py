@@ -1,17 +1,11 @@
 """Looking up the archived page behind each index row.
 
-An ad points at its page by (warc_filename, warc_record_offset). The archive
-is by far the largest table, so its rows are never shuffled with their
-payloads when that can be avoided:
-
-1. The ads are first reduced to their distinct pointers with a multiplicity
-   (how many ad rows point there), partially aggregated before the shuffle.
-2. When the pointer set is provably small (a bounded row count, checked with
-   a limited count), it is broadcast and the archive is filtered in place by
-   a broadcast semi-join. Beyond the bound, a shuffled join is planned and
-   adaptive execution splits skewed partitions.
-3. Page-level work (decoding, text, terms, flags) runs only on the pointed
-   records, then results are joined back to the multiplicities or ad rows.
+An ad points at its page by (warc_filename, warc_record_offset). The ads are
+first reduced to their distinct pointers with a multiplicity (how many ad rows
+point there). Only the records at those pointers go on to page work (decoding,
+text, terms, flags), and its small results are joined back to the multiplicities
+or ad rows. Spark chooses each join from the sizes it finds; planning a lookup
+starts no job.
 """
 
 from __future__ import annotations
@@ -23,29 +17,6 @@ from jobscope.operators.records import response_records
 
 POINTER = ["warc_filename", "warc_record_offset"]
 
-# Largest pointer set broadcast to every task (rows of a file name and an
-# offset, well under 100 MB at this bound).
-DEFAULT_BROADCAST_ROWS = 500_000
-
-
-def fits(df: DataFrame, max_rows: int) -> bool:
-    """True when df has at most max_rows rows; reads at most max_rows + 1 rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Hash-repartition df by keys when it has fewer partitions than the cluster has cores.
-
-    A table stored as one Parquet row group is scanned by one task; heavy
-    per-row text work on it would then run on one core. Large tables are
-    split by the scan already and are returned unchanged, so no extra
-    shuffle happens at scale.
-    """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want, *keys)
-    return df
-
 
 def pointer_columns(df: DataFrame) -> DataFrame:
     """The pointer columns with the offset widened to a long on both sides."""
@@ -58,32 +29,22 @@ def pointer_counts(ads: DataFrame, by: list[str] | None = None) -> DataFrame:
     return (pointer_columns(ads).groupBy(*POINTER, *by).agg(F.count(F.lit(1)).alias("n")))
 
 
-def join_small_or_shuffled(big: DataFrame, small: DataFrame, on: list[str], how: str,
-                           max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join with the small side broadcast when its row count is bounded, else a shuffled join."""
-    if fits(small, max_rows):
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
+def pointed_records(records: DataFrame, pointers: DataFrame) -> DataFrame:
+    """Response records at the given pointers (semi-join; records are not duplicated).
 
-
-def pointed_records(records: DataFrame, pointers: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Response records at the given pointers (semi-join; records are not duplicated)."""
+    They are dealt out by record id, because the page work that follows is
+    heavy and the stored table may have few splits.
+    """
     keys = pointer_columns(pointers.select(*POINTER)).distinct()
-    resp = pointer_columns(response_records(records))
-    return spread(join_small_or_shuffled(resp, keys, POINTER, "left_semi", max_rows), "record_id")
+    return pointer_columns(response_records(records)).join(keys, POINTER, "left_semi").repartition("record_id")
 
 
-def attach_to_ads(pages: DataFrame, ads: DataFrame, ad_cols: list[str],
-                  max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def attach_to_ads(pages: DataFrame, ads: DataFrame, ad_cols: list[str]) -> DataFrame:
     """One row per ad with a page: the ad's columns and the page's columns.
 
     Repeated ads give repeated rows; ads without a page are left out.
     """
-    a = pointer_columns(ads.select(*POINTER, *ad_cols))
-    p = pointer_columns(pages)
-    if fits(a, max_rows):
-        return p.join(F.broadcast(a), POINTER, "inner")
-    return a.join(p, POINTER, "inner")
+    return pointer_columns(ads.select(*POINTER, *ad_cols)).join(pointer_columns(pages), POINTER, "inner")
 
 
 def missing_pointers(ads: DataFrame, records: DataFrame) -> DataFrame:

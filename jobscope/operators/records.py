@@ -26,13 +26,6 @@ def response_records(records: DataFrame) -> DataFrame:
     return records.where(warc_type_of(F.col("record_headers")) == "response")
 
 
-def spread_records(records: DataFrame) -> DataFrame:
-    """Records spread over the cluster's cores when the stored table has too few splits."""
-    from jobscope.operators.pages import spread
-
-    return spread(records, "record_id")
-
-
 def _fields(records: DataFrame, header: str | None = None) -> DataFrame:
     """All typed fields of each record, header maps built once."""
     maps = records.select(
@@ -81,7 +74,7 @@ def html_column(payload: Column, http_headers: Column) -> Column:
 
 def payload_html(records: DataFrame) -> DataFrame:
     """Every record's payload as an HTML string; '' when there is no payload."""
-    return spread_records(records).select("record_id",
+    return records.select("record_id",
                                           html_column(F.col("payload"), F.col("http_headers")).alias("html"))
 
 
@@ -110,7 +103,10 @@ def first_element(records: DataFrame, tag: str = "body") -> DataFrame:
 
 
 def _utc_iso(ts: Column) -> Column:
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    utc = F.to_utc_timestamp(ts, F.current_timezone())
+    whole = F.date_trunc("second", utc) == utc
+    return (F.when(whole, F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss'Z'"))
+            .otherwise(F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")))
 
 
 def record_json(records: DataFrame, pretty: bool = False) -> DataFrame:

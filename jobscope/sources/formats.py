@@ -17,6 +17,8 @@ CSV_OPTIONS: dict[str, str] = {
     "escape": '"',
     # Values may hold line breaks.
     "multiLine": "true",
+    # A carriage return in the first rows must not be taken for the line end.
+    "lineSep": "\n",
     # Keep leading and trailing spaces on both sides.
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -29,7 +29,7 @@ def write_csv(df: DataFrame, path: str, delimiter: str = ",", header: bool = Fal
     out = df
     if num_files >= 1:
         if order_by:
-            out = out.repartitionByRange(num_files, *[F.col(c) for c in order_by])
+            out = out.repartitionByRange(num_files, *[F.col(c) for c in order_by], F.xxhash64(*out.columns))
         else:
             out = out.repartition(num_files)
     if order_by:
