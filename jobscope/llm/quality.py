@@ -63,9 +63,9 @@ class Traits:
             [
                 capitals > 0.5 * np.maximum(letters, 0.01),
                 symbols > 0.04,
-                letters < 0.6,
-                (words_new < 0.35) & (size >= 50),
-                (phrases_new < 0.6) & (size >= 20),
+                letters < 0.5,
+                (words_new < 0.25) & (size >= 50),
+                (phrases_new < 0.4) & (size >= 20),
                 total(np.array([w in INSULTS for w in plain], float)) > 0,
                 marks > 0,
                 marks > 1,
@@ -98,30 +98,50 @@ def marked_beginnings(docs: DataFrame, labels: DataFrame, max_documents: int = T
 
 
 def labeller_accuracy(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> tuple[np.ndarray, np.ndarray]:
-    """Expectation-maximisation over vote patterns.
+    """Expectation-maximisation over vote patterns (rows of 0 and 1) and how often each occurs.
 
-    Gives the probability that a document of each pattern is bad, and for good and bad
-    documents how often each labeller votes. It starts from: bad if anyone says so.
+    Gives the probability that a document of each pattern is bad, and how often each
+    labeller votes on good documents (first row) and on each kind of bad ones. There are
+    as many kinds as labellers, since faults such as shouting and abuse need not occur
+    together; a document starts in the kind of its first vote.
     """
-    bad = np.where(patterns.any(axis=1), 0.9, 0.1)
+    n = patterns.shape[1]
+    first = np.where(patterns.any(axis=1), patterns.argmax(axis=1) + 1, 0)
+    member = np.where(np.arange(n + 1)[:, None] == first, 0.99, 0.01 / n)
     for _ in range(rounds):
-        weights = np.stack([(1 - bad) * counts, bad * counts])
-        rates = (weights @ patterns + 0.5) / (weights.sum(axis=1, keepdims=True) + 1)
-        prior = np.log(weights.sum(axis=1) + 1)
-        fit = prior[:, None] + np.log(rates) @ patterns.T + np.log(1 - rates) @ (1 - patterns.T)
-        bad = 1 / (1 + np.exp(np.clip(fit[0] - fit[1], -50, 50)))
-    return bad, rates
+        weights = member * counts
+        total = weights.sum(axis=1, keepdims=True)
+        rates = (weights @ patterns + 0.01) / (total + 0.02)
+        fit = np.log(total + 0.01) + np.log(rates) @ patterns.T + np.log(1 - rates) @ (1 - patterns.T)
+        member = np.exp(fit - fit.max(axis=0))
+        member /= member.sum(axis=0)
+    return 1 - member[0], rates
 
 
-def train_scorer(features: np.ndarray, offsets: np.ndarray, bad: np.ndarray, rounds: int = 80) -> np.ndarray:
+def _values(features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Votes and shapes count in full; the words of a text share one unit between them."""
+    sizes = np.diff(offsets)
+    return np.where(features < 128, 1.0, np.repeat(1 / np.sqrt(np.maximum(sizes, 1)), sizes))
+
+
+def badness_logit(weights: np.ndarray, features: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The scorer's sum for each text, kept within the range that exp can take."""
+    owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    total = np.bincount(owner, weights[features] * _values(features, offsets), len(offsets) - 1) + weights[-1]
+    return np.clip(total, -50, 50)
+
+
+def train_scorer(features: np.ndarray, offsets: np.ndarray, bad: np.ndarray, rounds: int = 100) -> np.ndarray:
     """Weights of a logistic scorer, the last one its bias, for documents that are bad with probability `bad`."""
     weights, seen = np.zeros(FEATURE_SLOTS + 1), np.full(FEATURE_SLOTS + 1, 1e-6)
-    owner = np.repeat(np.arange(len(bad)), np.diff(offsets))
+    share = np.clip(bad.mean(), 0.001, 0.999)
+    weights[-1] = np.log(share / (1 - share))
+    owner, values = np.repeat(np.arange(len(bad)), np.diff(offsets)), _values(features, offsets)
     for _ in range(rounds):
-        off = 1 / (1 + np.exp(-np.clip(np.bincount(owner, weights[features], len(bad)) + weights[-1], -50, 50))) - bad
-        slope = np.append(np.bincount(features, off[owner], FEATURE_SLOTS), off.sum()) + 0.05 * weights
+        off = 1 / (1 + np.exp(-badness_logit(weights, features, offsets))) - bad
+        slope = np.append(np.bincount(features, off[owner] * values, FEATURE_SLOTS), off.sum())
         seen += slope**2
-        weights -= 0.3 * slope / np.sqrt(seen)
+        weights -= 0.4 * slope / np.sqrt(seen)
     return weights
 
 
@@ -157,11 +177,10 @@ def judge(docs: DataFrame, labels: DataFrame, max_documents: int = TRAINING_DOCU
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
             traits = Traits(batch.column("text"), marked.value)
-            owner = np.repeat(np.arange(len(batch)), np.diff(traits.offsets))
-            total = np.bincount(owner, scorer.value[traits.features], len(batch)) + scorer.value[-1]
+            total = badness_logit(scorer.value, traits.features, traits.offsets)
             names = [[LABELLERS[i] for i in np.flatnonzero(v)] for v in traits.votes]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(names, pa.list_(pa.string())), pa.array(1 / (1 + np.exp(-np.clip(total, -50, 50))))],
+                [batch.column("doc_id"), pa.array(names, pa.list_(pa.string())), pa.array(1 / (1 + np.exp(-total)))],
                 names=["doc_id", "bad_votes", "badness"],
             )
 
