@@ -16,6 +16,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobscope.llm.tokenizing import portions
+
 #: Trigrams are counted by hash value, in a table of this size for each language.
 TRIGRAM_SLOTS = 1 << 16
 #: First code points of scripts; what lies between belongs to the script before.
@@ -72,7 +74,7 @@ def learn(labelled: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> dict:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in portions(batches):
             for lang in pc.unique(batch.column("lang")).to_pylist():
                 words = Words(batch.filter(pc.equal(batch.column("lang"), lang)).column("text"))
                 uses = np.bincount(words.numbers, minlength=len(words.letters))[words.written]
@@ -142,50 +144,54 @@ def identify(docs: DataFrame, model: dict, penalty: float = SWITCH_PENALTY) -> D
     shared: Broadcast = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            parts = [label(texts.slice(at, 2000)) for at in range(0, max(1, len(texts)), 2000)]
+            yield pa.concat_arrays(parts)
+
+    def label(texts: pa.Array) -> pa.Array:
         model = shared.value
         langs = [*model["langs"], "und"]
-        for texts in batches:
-            words = Words(texts)
-            n_words, n_langs = len(words.letters), len(langs) - 1
-            scores = np.zeros((n_words, n_langs), np.float32)
-            if n_langs and len(words.written):
-                fits = model["candidates"][words.scripts]
-                barred = np.where(fits | ~fits.any(axis=1, keepdims=True), 0, -100).astype(np.float32)
-                scores[words.written] = np.add.reduceat(model["scores"][words.trigrams], words.first) + barred
-                path = best_path(scores[words.numbers], words.bounds, penalty)
-            else:
-                path = np.zeros(len(words.numbers), np.int8)
-            text_of = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
-            letters = words.letters[words.numbers]
-            held = np.bincount(text_of * (n_langs + 1) + path, letters, len(texts) * (n_langs + 1)).reshape(len(texts), -1)
-            all_letters = held.sum(axis=1)
-            best = np.where(all_letters > 0, held.argmax(axis=1), n_langs) if n_langs else np.zeros(len(texts), int)
-            share = held.max(axis=1) / np.maximum(all_letters, 1) if n_langs else np.zeros(len(texts))
-
-            ends = np.cumsum(words.characters[words.numbers] + 1)
-            begins = ends - words.characters[words.numbers] - 1
-            known = np.flatnonzero(all_letters[text_of] > 0) if n_langs else np.empty(0, int)
-            text, lang = text_of[known], path[known]
-            new = np.flatnonzero(np.diff(text, prepend=-1) | np.diff(lang, prepend=-1))
-            last = np.append(new[1:], len(known))[: len(new)] - 1
-            origin = begins[words.bounds[text[new]]]
-            spans = pa.StructArray.from_arrays(
-                [
-                    pa.array(np.array(langs, object)[lang[new]], pa.string()),
-                    pa.array(begins[known[new]] - origin, pa.int32()),
-                    pa.array(ends[known[last]] - 1 - origin, pa.int32()),
-                ],
-                names=["lang", "start", "end"],
-            )
-            offsets = np.concatenate(([0], np.cumsum(np.bincount(text[new], minlength=len(texts)))))
-            yield pa.StructArray.from_arrays(
-                [
-                    pa.array(np.array(langs, object)[best], pa.string()),
-                    pa.array(share, pa.float64()),
-                    pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), spans),
-                ],
-                names=["lang", "score", "spans"],
-            )
+        words = Words(texts)
+        n_words, n_langs = len(words.letters), len(langs) - 1
+        scores = np.zeros((n_words, n_langs), np.float32)
+        if n_langs and len(words.written):
+            fits = model["candidates"][words.scripts]
+            barred = np.where(fits | ~fits.any(axis=1, keepdims=True), 0, -100).astype(np.float32)
+            scores[words.written] = np.add.reduceat(model["scores"][words.trigrams], words.first) + barred
+            path = best_path(scores[words.numbers], words.bounds, penalty)
+        else:
+            path = np.zeros(len(words.numbers), np.int8)
+        text_of = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
+        letters = words.letters[words.numbers]
+        held = np.bincount(text_of * (n_langs + 1) + path, letters, len(texts) * (n_langs + 1)).reshape(len(texts), -1)
+        all_letters = held.sum(axis=1)
+        best = np.where(all_letters > 0, held.argmax(axis=1), n_langs) if n_langs else np.zeros(len(texts), int)
+        share = held.max(axis=1) / np.maximum(all_letters, 1) if n_langs else np.zeros(len(texts))
+
+        ends = np.cumsum(words.characters[words.numbers] + 1)
+        begins = ends - words.characters[words.numbers] - 1
+        known = np.flatnonzero(all_letters[text_of] > 0) if n_langs else np.empty(0, int)
+        text, lang = text_of[known], path[known]
+        new = np.flatnonzero(np.diff(text, prepend=-1) | np.diff(lang, prepend=-1))
+        last = np.append(new[1:], len(known))[: len(new)] - 1
+        origin = begins[words.bounds[text[new]]]
+        spans = pa.StructArray.from_arrays(
+            [
+                pa.array(np.array(langs, object)[lang[new]], pa.string()),
+                pa.array(begins[known[new]] - origin, pa.int32()),
+                pa.array(ends[known[last]] - 1 - origin, pa.int32()),
+            ],
+            names=["lang", "start", "end"],
+        )
+        offsets = np.concatenate(([0], np.cumsum(np.bincount(text[new], minlength=len(texts)))))
+        return pa.StructArray.from_arrays(
+            [
+                pa.array(np.array(langs, object)[best], pa.string()),
+                pa.array(share, pa.float64()),
+                pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), spans),
+            ],
+            names=["lang", "score", "spans"],
+        )
 
     found = F.arrow_udf(predict, f"struct<lang: string, score: double, spans: {spans_type}>")
     return (

@@ -129,7 +129,11 @@ def repeated_lines(docs: DataFrame, similarity: float) -> DataFrame:
     # only the sets still open meet all others. Words with two holders are done by then.
     settled = stored(like_earlier(postings, postings.where("doc_id = lead")), "settled-lines")
     postings = postings.where("holders > 2").drop("lead", "holders")
-    alike = settled.unionByName(like_earlier(postings.join(settled, "set", "left_anti"), postings))
+    tagged = postings.withColumn("marks", membership_filter(settled))
+    is_marked = marked(F.col("marks"), F.col("set"))
+    surely_open, others = (tagged.where(c).drop("marks") for c in (~is_marked, is_marked))
+    still_open = surely_open.unionByName(others.join(settled, "set", "left_anti"))
+    alike = settled.unionByName(like_earlier(still_open, postings))
     firsts = sets.select("set", "first").join(alike.withColumn("near", F.lit(True)), "set", "left")
     return (
         lines.select("set", "place")

@@ -17,14 +17,14 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-WORDS_REMEMBERED = 300_000
+WORDS_REMEMBERED = 200_000
 
 # Latin-1 letters with closing punctuation: lower-casing maps them one to one, and
 # the letters and the punctuation are separate pieces for the tokenizer.
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 
 
-def portions(batches: Iterator[pa.RecordBatch], rows: int = 2500) -> Iterator[pa.RecordBatch]:
+def portions(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
     """Batches of fewer rows, so that a task holds the words of few texts at a time."""
     for batch in batches:
         for at in range(0, len(batch), rows):
