@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,11 +18,13 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-WORDS_REMEMBERED = 200_000
+#: About 150 MB in each worker process.
+WORDS_REMEMBERED = 600_000
 
-# Latin-1 letters with closing punctuation: lower-casing maps them one to one, and
-# the letters and the punctuation are separate pieces for the tokenizer.
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+# Latin-1 letters with closing ASCII signs: lower-casing maps them one to one, and the
+# letters and the signs are separate pieces for the tokenizer. Apostrophes are not among
+# the signs, since some endings begin with one.
+_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 def portions(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
@@ -48,8 +51,10 @@ class WordEncoder:
             todo = list(words)
         for at in range(0, len(todo), 10_000):
             part = todo[at : at + 10_000]
-            encoded = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self._known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, encoded))
+            ids = [e.ids for e in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            raw = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
+            ends = [4 * n for n in accumulate(map(len, ids))]
+            self._known.update((w, raw[a:b]) for w, a, b in zip(part, [0, *ends], ends))
 
     def distinct(self, words: list[str]) -> list[bytes]:
         """For each word its ids as little-endian unsigned 32-bit integers."""
