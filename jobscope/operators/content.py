@@ -130,7 +130,7 @@ def _html(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 # ------------------------------------------------------------- ads with pages
 
-def _weighted_pages(ads: DataFrame, records: DataFrame, derive, by: Sequence[str] = ()) -> DataFrame:
+def weighted_pages(ads: DataFrame, records: DataFrame, derive, by: Sequence[str] = ()) -> DataFrame:
     """Derived page columns joined to ad multiplicities (n) and grouping columns.
 
     derive(pages) gets the pointed response records (with POINTER columns)
@@ -142,7 +142,7 @@ def _weighted_pages(ads: DataFrame, records: DataFrame, derive, by: Sequence[str
     return derived.join(ptr, POINTER, "inner")
 
 
-def _text_of(pages: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
+def text_of(pages: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
     html = pages.select(*POINTER, *extra, html_column(F.col("payload"), F.col("http_headers")).alias("html"))
     keep = [c for c in html.columns if c != "html"]
     return with_text(html, keep=keep)
@@ -151,7 +151,7 @@ def _text_of(pages: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
 def tech_job_pages(ads: DataFrame, records: DataFrame) -> DataFrame:
     """One row per ad with a page: url, fetch_time, record_id, title and text."""
     pages = pointed_records(records, ads)
-    text = _text_of(pages, [F.col("record_id")]).select(*POINTER, "record_id", "title", "text")
+    text = text_of(pages, [F.col("record_id")]).select(*POINTER, "record_id", "title", "text")
     joined = attach_to_ads(text, ads, ["url", "fetch_time"])
     return joined.select("url", "fetch_time", "record_id", "title", "text")
 
@@ -174,11 +174,11 @@ def entry_level_experience(ads: DataFrame, records: DataFrame, by_crawl: bool =
         ads = cap_per_group(ads.withColumn("_all", F.lit(1)), "crawl" if by_crawl else "_all", cap).drop("_all")
 
     def derive(pages: DataFrame) -> DataFrame:
-        text = _text_of(pages)
+        text = text_of(pages)
         return text.select(*POINTER, entry_level(F.col("text")).alias("el"),
                            requires_experience(F.col("text")).alias("rx"))
 
-    weighted = _weighted_pages(ads, records, derive, by)
+    weighted = weighted_pages(ads, records, derive, by)
     out = weighted.groupBy(*by).agg(
         F.coalesce(F.sum(F.when(F.col("el"), F.col("n"))), F.lit(0)).cast("bigint").alias("entry_level"),
         F.coalesce(F.sum(F.when(F.col("rx"), F.col("n"))), F.lit(0)).cast("bigint").alias("require_experience"))
@@ -194,7 +194,7 @@ def qualification_counts(ads: DataFrame, records: DataFrame) -> DataFrame:
         sec = html.select(*POINTER, section_lines(F.col("html")).alias("lines"))
         return sec.select(*POINTER, qualification_terms(F.col("lines")).alias("terms")).where(F.size("terms") > 0)
 
-    weighted = _weighted_pages(ads, records, derive, ())
+    weighted = weighted_pages(ads, records, derive, ())
     return (weighted.select(explode_strings("terms", "term"), "n").groupBy("term")
             .agg(F.sum("n").cast("bigint").alias("count"))
             .orderBy(F.col("count").desc(), F.col("term").asc()))
@@ -203,14 +203,14 @@ def qualification_counts(ads: DataFrame, records: DataFrame) -> DataFrame:
 def _words_derive(with_date: bool):
     def derive(pages: DataFrame) -> DataFrame:
         extra = [warc_day(F.col("record_headers")).alias("date")] if with_date else []
-        text = _text_of(pages, extra)
+        text = text_of(pages, extra)
         return text.select(*POINTER, *(["date"] if with_date else []), words(F.col("text")).alias("words"))
     return derive
 
 
 def page_words(ads: DataFrame, records: DataFrame, with_date: bool = False, by: Sequence[str] = ()) -> DataFrame:
     """One row per word occurrence on the ads' pages, weighted by ad multiplicity n."""
-    weighted = _weighted_pages(ads, records, _words_derive(with_date), by)
+    weighted = weighted_pages(ads, records, _words_derive(with_date), by)
     cols = list(by) + (["date"] if with_date else [])
     return weighted.select(*cols, explode_strings("words", "word"), "n")
 

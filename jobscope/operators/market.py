@@ -258,3 +258,22 @@ def distinct_ads_by_month(ads: DataFrame) -> DataFrame:
             .groupBy("fetch_year", "fetch_month")
             .agg(F.count(F.lit(1)).alias("captures"), F.count_distinct("url").alias("urls"))
             .orderBy("fetch_year", "fetch_month"))
+
+
+def poster_stays(ads: DataFrame, index: DataFrame, poster: str = POSTER) -> DataFrame:
+    """Each crawl's posters and whether they are gone in the next crawl of the index.
+
+    The last crawl is left out. A poster has at most one row per crawl in its window.
+    """
+    crawls = index.select("crawl").distinct()
+    crawls = crawls.withColumn("next_crawl", F.lead("crawl").over(Window.partitionBy(F.lit(0)).orderBy("crawl")))
+    seen = ads.select("crawl", F.col(poster).alias("poster")).distinct()
+    seen = seen.withColumn("seen_again", F.lead("crawl").over(Window.partitionBy("poster").orderBy("crawl")))
+    return seen.join(crawls.where("next_crawl IS NOT NULL"), "crawl").select(
+        "crawl", "next_crawl", "poster", (~F.col("seen_again").eqNullSafe(F.col("next_crawl"))).alias("gone"))
+
+
+def poster_churn(stays: DataFrame) -> DataFrame:
+    """Per crawl, how many of its posters have no ad in the next crawl, from poster_stays."""
+    return (stays.groupBy("crawl", "next_crawl").agg(F.count("*").alias("posters"), F.count_if("gone").alias("gone"))
+            .withColumn("churn_pct", F.lit(100.0) * F.col("gone") / F.col("posters")).orderBy("crawl"))

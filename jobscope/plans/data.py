@@ -29,9 +29,14 @@ def load_ads(spark: SparkSession, data_dir: str, crawls: Iterable[str] | None =
     return tech_job_index(load_index(spark, data_dir), crawls)
 
 
-def load_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = spark.read.parquet(table_path(data_dir, "warc_records"))
-    check_schema(df, RECORD_SCHEMA, "warc_records")
+def load_pay_ads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tech job ads of the index whose ads often state pay."""
+    return tech_job_index(read_index(spark, table_path(data_dir, "pay_index")))
+
+
+def load_records(spark: SparkSession, data_dir: str, name: str = "warc_records") -> DataFrame:
+    df = spark.read.parquet(table_path(data_dir, name))
+    check_schema(df, RECORD_SCHEMA, name)
     return df.select(*[f.name for f in RECORD_SCHEMA.fields])
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobscope.operators import approx, groups, market, selection
 from jobscope.plans.data import load_ads, load_calendar, load_index
+from jobscope.session import run_dir
 
 
 def tech_job_index(spark: SparkSession, data_dir: str, crawls: Iterable[str] | None = None) -> DataFrame:
@@ -134,3 +135,16 @@ def approx_poster_volume_quantiles(spark: SparkSession, data_dir: str,
 
 def syndicated_ad_groups(spark: SparkSession, data_dir: str, crawls: Iterable[str] | None = None) -> DataFrame:
     return groups.syndicated_ad_groups(load_ads(spark, data_dir, crawls))
+
+
+def ad_lifetime(spark: SparkSession, data_dir: str, crawls: Iterable[str] | None = None) -> DataFrame:
+    """How long each syndicated tech job ad stayed up."""
+    return groups.ad_lifetime(load_ads(spark, data_dir, crawls))
+
+
+def poster_churn(spark: SparkSession, data_dir: str, gone_path: str | None = None) -> DataFrame:
+    """Employer turnover between crawls; the posters gone after each crawl are written to a table."""
+    stays = market.poster_stays(load_ads(spark, data_dir), load_index(spark, data_dir))
+    path = gone_path or f"{run_dir(spark, 'poster-churn')}/gone"
+    stays.where("gone").drop("gone").write.mode("overwrite").parquet(path)
+    return market.poster_churn(stays)

@@ -13,8 +13,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobscope.operators import approx, classify, content, pages, records, selection
-from jobscope.plans.data import load_ads, load_index, load_labels, load_records
+from jobscope.operators import approx, classify, content, pages, records, selection, skills
+from jobscope.plans.data import load_ads, load_index, load_labels, load_pay_ads, load_records
 from jobscope.session import run_dir
 
 
@@ -133,3 +133,28 @@ def tech_job_classifier(spark: SparkSession, data_dir: str, folds: int = 4) -> D
 def entry_level_classifier(spark: SparkSession, data_dir: str, folds: int = 4) -> DataFrame:
     """Learned entry-level scores for every response record with text."""
     return classify.entry_level_classifier(load_records(spark, data_dir), load_labels(spark, data_dir), folds)
+
+
+def remote_share(spark: SparkSession, data_dir: str, crawls: Iterable[str] | None = None) -> DataFrame:
+    """How many tech job ads mention remote work, by month."""
+    return skills.remote_share(load_ads(spark, data_dir, crawls), load_records(spark, data_dir))
+
+
+def skill_pairs(spark: SparkSession, data_dir: str, crawls: Iterable[str] | None = None) -> DataFrame:
+    """Which technologies tech job ads ask for together."""
+    return skills.skill_pairs(load_ads(spark, data_dir, crawls), load_records(spark, data_dir))
+
+
+def rising_skills(spark: SparkSession, data_dir: str, crawls: Iterable[str] | None = None) -> DataFrame:
+    """Which technologies tech job ads name more often than a year before."""
+    return skills.rising_skills(load_ads(spark, data_dir, crawls), load_records(spark, data_dir))
+
+
+def salary_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many tech job ads state a salary, by month and programming language."""
+    return skills.salary_mentions(load_pay_ads(spark, data_dir), load_records(spark, data_dir, "pay_records"))
+
+
+def salary_by_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median yearly dollar salary that tech job ads state, by technology."""
+    return skills.salary_by_skill(load_pay_ads(spark, data_dir), load_records(spark, data_dir, "pay_records"))
