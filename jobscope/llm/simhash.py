@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobscope.llm.components import component_labels, spanning_links
-from jobscope.llm.storage import stored
+from jobscope.llm.components import spanning_links
+from jobscope.operators.components import component_labels
+from jobscope.session import stored
 
 BITS = 64
 #: Rows of one key that a task compares with as many others.
