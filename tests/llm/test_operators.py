@@ -195,6 +195,15 @@ def test_base_score_is_exact_and_the_model_beats_it_on_unseen_texts(spark, no_do
     assert word_model.score_texts(no_docs, part).count() == 0
 
 
+def test_rare_words_are_predicted_from_the_word_before(spark):
+    rng = np.random.default_rng(11)
+    texts = [" ".join(f"first{i} second{i}" for i in rng.integers(0, 1500, 50)) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    part = F.when(F.col("doc_id") % 4 != 0, F.when(F.col("doc_id") % 4 == 1, 1).otherwise(0))
+    held_out = word_model.score_texts(docs, part).where("part IS NULL").toPandas()
+    assert len(held_out) == 100 and (held_out.score > 0.6 * held_out.base_score).all()
+
+
 def test_junk_and_abuse_are_told_from_plain_texts(spark, no_docs):
     rng = np.random.default_rng(7)
     plain = [" ".join(rng.choice(WORDS, 40)) + f" word{i}" for i in range(200)]
