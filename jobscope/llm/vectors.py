@@ -4,7 +4,7 @@ Vectors of length 1 have a cosine of at least c exactly if their distance is at
 r = sqrt(2 - 2c). Each vector belongs to the cell of its nearest pivot. By the triangle
 inequality, a vector within r of some vector of a cell is at most 2r farther from the
 cell's pivot than from its own, so it is also copied to all cells for which that holds.
-Each cell then finds its links alone. Large cells are cut into blocks that are compared
+Each cell then finds its links alone. Pivots and cells are those of one number of components. Large cells are cut into blocks that are compared
 two by two, in tasks of bounded size.
 """
 
@@ -21,6 +21,7 @@ from jobscope.llm.components import spanning_links
 from jobscope.operators.components import component_labels
 from jobscope.session import stored
 
+#: Pivots for each number of components.
 PIVOTS = 64
 BLOCK_ROWS = 4096
 
@@ -31,38 +32,49 @@ def _unit(vectors: pa.Array) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
+def _by_size(vectors: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    """Each number of components, and the rows that have it."""
+    sizes = np.diff(vectors.offsets.to_numpy())
+    for size in np.unique(sizes):
+        yield int(size), np.flatnonzero(sizes == size)
+
+
 def near_vector_groups(table: DataFrame, cosine: float = 0.95, pivots: int = PIVOTS) -> DataFrame:
     """vec_id, n_links and component_id of every vector; table needs vec_id and embedding.
 
     n_links counts the other vectors of at least that cosine, and component_id is the
-    smallest vec_id reachable over such links. A vector that is null, empty or zero, has
-    a null or non-finite component, or is shorter than the table's longest vectors links
-    with nothing. Equal vectors are compared once. Other columns are not read.
+    smallest vec_id reachable over such links. Vectors are compared with those of as many
+    components. A vector that is null, empty or zero, or has a null or non-finite component
+    links with nothing. Equal vectors are compared once. Other columns are not read.
     """
     radius = float(np.sqrt(2 - 2 * cosine)) + 1e-9
     numbers = F.col("embedding").cast("array<double>")
     vectors = table.select("vec_id", numbers.alias("embedding"))
-    longest = vectors.agg(F.max(F.size("embedding"))).first()[0] or 0
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
-    sound = (F.size("embedding") == longest) & F.forall("embedding", finite) & F.exists("embedding", lambda x: x != 0)
-    sound = F.coalesce(sound, F.lit(False)) & F.lit(longest > 0)
+    sound = F.forall("embedding", finite) & F.exists("embedding", lambda x: x != 0)
     distinct = stored(
         vectors.where(sound).groupBy("embedding").agg(F.min("vec_id").alias("vec"), F.count("*").alias("copies")), "distinct-vectors"
     )
-    chosen = distinct.orderBy(F.xxhash64("vec")).limit(pivots).select("embedding").toArrow().column(0).combine_chunks()
-    centres = _unit(chosen) if len(chosen) else np.zeros((0, longest))
+    mark = F.xxhash64("vec")
+    marks = distinct.groupBy(F.size("embedding"), F.pmod(mark, F.lit(pivots))).agg(F.min(mark).alias("mark")).select("mark")
+    chosen = distinct.join(F.broadcast(marks), mark == F.col("mark"), "left_semi").select("embedding").toArrow().column(0).combine_chunks()
+    centres, n_cells = {}, 0
+    for size, rows in _by_size(chosen):
+        centres[size] = n_cells, _unit(chosen.take(pa.array(rows)))
+        n_cells += len(rows)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch):
-                continue
-            far = np.sqrt(np.maximum(0, 2 - 2 * _unit(batch.column("embedding")) @ centres.T))
-            home = far.argmin(axis=1)
-            row, cell = np.nonzero(far <= far.min(axis=1, keepdims=True) + 2 * radius)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(cell, pa.int32()), pa.array(cell == home[row]), *(batch.column(c).take(pa.array(row)) for c in ("vec", "copies", "embedding"))],
-                names=["cell", "home", "vec", "copies", "embedding"],
-            )
+            for size, rows in _by_size(batch.column("embedding")):
+                first, pivot = centres[size]
+                part = batch.take(pa.array(rows))
+                far = np.sqrt(np.maximum(0, 2 - 2 * _unit(part.column("embedding")) @ pivot.T))
+                home = far.argmin(axis=1)
+                row, cell = np.nonzero(far <= far.min(axis=1, keepdims=True) + 2 * radius)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(first + cell, pa.int32()), pa.array(cell == home[row]), *(part.column(c).take(pa.array(row)) for c in ("vec", "copies", "embedding"))],
+                    names=["cell", "home", "vec", "copies", "embedding"],
+                )
 
     member = "cell int, home boolean, vec long, copies long, embedding array<double>"
     members = distinct.select("vec", "copies", "embedding").mapInArrow(deal, member)

@@ -178,6 +178,12 @@ def test_vector_links_equal_brute_force(spark):
     assert vectors.near_vector_groups(table.limit(0)).count() == 0
 
 
+def test_a_vector_of_another_length_leaves_the_others_linked(spark):
+    rows = [(0, [1.0, 2.0]), (1, [1.0, 2.1]), (2, [2.0, -1.0]), (3, [1.0, 2.0, 0.0]), (4, [1.0, 2.0, 0.1]), (5, [1.0] * 9)]
+    found = vectors.near_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {0: (1, 0), 1: (1, 0), 2: (0, 2), 3: (1, 3), 4: (1, 3), 5: (0, 5)}
+
+
 def test_base_score_is_exact_and_the_model_beats_it_on_unseen_texts(spark, no_docs):
     rng = np.random.default_rng(5)
     texts = [" ".join(rng.choice(WORDS, 30)) + f" rare{i}" for i in range(200)] + [None]
