@@ -2,9 +2,10 @@
 
 Several rough labellers look at each document, and each may call it bad. Their votes
 overlap and some are wrong. Expectation-maximisation over the counts of vote patterns
-estimates how often each labeller is right, and from that the probability that a
+of all documents estimates how often each labeller is right, and from that the probability that a
 document with a given pattern is bad. These probabilities are the labels on which a
-linear scorer over hashed features learns, which then judges all documents.
+linear scorer over hashed features learns, which then judges all documents. It learns
+from a sample that holds documents of every pattern, however rare.
 """
 
 from __future__ import annotations
@@ -19,9 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.llm.tokenizing import portions
+from jobscope.session import stored
 
-#: Documents that the scorer, and the list of marked words, learn from at most.
+#: Documents that the list of marked words learns from at most, and the scorer besides those of rare patterns.
 TRAINING_DOCUMENTS = 20_000
+#: Documents of each vote pattern that the scorer learns from at least, if there are as many.
+PATTERN_DOCUMENTS = 50
 FEATURE_SLOTS = 1 << 18
 #: Words that insult people, in lower case.
 INSULTS = {
@@ -155,20 +159,23 @@ def judge(docs: DataFrame, labels: DataFrame, max_documents: int = TRAINING_DOCU
     marked = spark.sparkContext.broadcast(marked_beginnings(docs, labels, max_documents))
     texts = docs.select("doc_id", F.col("text").cast("string"))
 
-    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
             traits = Traits(batch.column("text"), marked.value)
             patterns = traits.votes @ (1 << np.arange(len(LABELLERS)))
             features = pa.ListArray.from_arrays(pa.array(traits.offsets, pa.int32()), pa.array(traits.features, pa.int32()))
-            yield pa.RecordBatch.from_arrays([pa.array(patterns, pa.int32()), features], names=["pattern", "features"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(patterns, pa.int32()), features], names=["doc_id", "pattern", "features"])
 
-    share = min(1.0, max_documents / max(1, docs.count()))
-    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    seen = sample.mapInArrow(vote, "pattern int, features array<int>").toArrow().combine_chunks()
-    pattern, at, counts = np.unique(seen.column("pattern").to_numpy(), return_inverse=True, return_counts=True)
+    seen = stored(texts.mapInArrow(look, "doc_id long, pattern int, features array<int>"), "document-features")
+    found = seen.groupBy("pattern").agg(F.count("*").alias("n")).orderBy("pattern").toPandas()
+    pattern, counts = found.pattern.to_numpy(np.int64), found.n.to_numpy(np.int64)
     bad, _ = labeller_accuracy((pattern[:, None] >> np.arange(len(LABELLERS)) & 1).astype(float), counts)
-    lists = seen.column("features").combine_chunks()
-    if len(seen):
+    shares = np.maximum(max_documents / max(1, counts.sum()), PATTERN_DOCUMENTS / counts)
+    if len(pattern):
+        share = F.create_map(*(F.lit(v) for pair in zip(pattern.tolist(), shares.tolist()) for v in pair))[F.col("pattern")]
+        sample = seen.where(F.pmod(F.xxhash64("doc_id", "features"), F.lit(1 << 30)) < share * (1 << 30)).select("pattern", "features").toArrow().combine_chunks()
+        lists = sample.column("features").combine_chunks()
+        at = np.searchsorted(pattern, sample.column("pattern").to_numpy())
         weights = train_scorer(lists.flatten().to_numpy(), lists.offsets.to_numpy() - lists.offsets[0].as_py(), bad[at])
     else:
         weights = np.zeros(FEATURE_SLOTS + 1)
@@ -176,12 +183,12 @@ def judge(docs: DataFrame, labels: DataFrame, max_documents: int = TRAINING_DOCU
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches):
-            traits = Traits(batch.column("text"), marked.value)
-            total = badness_logit(scorer.value, traits.features, traits.offsets)
-            names = [[LABELLERS[i] for i in np.flatnonzero(v)] for v in traits.votes]
+            lists = batch.column("features")
+            total = badness_logit(scorer.value, lists.flatten().to_numpy(), lists.offsets.to_numpy() - lists.offsets[0].as_py())
+            names = [[name for i, name in enumerate(LABELLERS) if p >> i & 1] for p in batch.column("pattern").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(names, pa.list_(pa.string())), pa.array(1 / (1 + np.exp(-total)))],
                 names=["doc_id", "bad_votes", "badness"],
             )
 
-    return texts.mapInArrow(score, "doc_id long, bad_votes array<string>, badness double").withColumn("kept", F.col("badness") < 0.5)
+    return seen.mapInArrow(score, "doc_id long, bad_votes array<string>, badness double").withColumn("kept", F.col("badness") < 0.5)

@@ -219,3 +219,13 @@ def test_junk_and_abuse_are_told_from_plain_texts(spark, no_docs):
     kept = {r.doc_id: r.kept for r in quality.judge(docs, labels).collect()}
     assert sum(kept[i] for i in range(200)) >= 198 and not any(kept[i] for i in range(200, 245))
     assert len(kept) == 246 and quality.judge(no_docs, labels).count() == 0
+
+
+def test_a_rare_kind_of_junk_is_found_when_few_documents_are_learned_from(spark):
+    rng = np.random.default_rng(13)
+    # Invented for the test: plain texts, and a few with signs between all words.
+    plain = [" ".join(rng.choice(WORDS, 40)) + f" word{i}" for i in range(3000)]
+    docs = spark.createDataFrame(list(enumerate(plain + [t.replace(" ", " $$ ") for t in plain[:6]])), "doc_id long, text string")
+    judged = quality.judge(docs, spark.createDataFrame([], "doc_id long, toxic int"), max_documents=100)
+    kept = {r.doc_id: r.kept for r in judged.collect()}
+    assert sum(kept[i] for i in range(3000)) >= 2970 and not any(kept[i] for i in range(3000, 3006))
