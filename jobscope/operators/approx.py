@@ -1,21 +1,16 @@
 """Approximate answers with bounded error: distinct posters, volume quantiles, top words.
 
-They trade exactness for small, fixed-size state: HyperLogLog++ sketches for
-distinct counts, Greenwald-Khanna summaries for quantiles, and Misra-Gries
-heavy-hitter summaries for frequent words. Each is merged across tasks, so
-no task holds more than its own summary.
+Distinct counts and quantiles trade exactness for small, fixed-size state:
+HyperLogLog++ sketches and Greenwald-Khanna summaries, merged across tasks.
+Frequent words are counted exactly; only where their list ends is approximate.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.operators.market import POSTER
-from jobscope.session import ship_by_value
 
 
 def approx_distinct_posters(ads: DataFrame, rsd: float = 0.01, poster: str = POSTER) -> DataFrame:
@@ -40,49 +35,12 @@ def approx_poster_volume_quantiles(ads: DataFrame, accuracy: int = 10_000, poste
             .orderBy("crawl"))
 
 
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary of weighted words.
-
-    Keeps the counters largest counts minus the (counters+1)-th largest, so
-    each estimate undercounts by at most the partition's total / (counters+1).
-    Emits one extra row (word NULL) carrying the partition's total weight.
-    """
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: dict[str, int] = {}
-        for b in batches:
-            if len(b):
-                for w, n in b.groupby("word", sort=False)["n"].sum().items():
-                    totals[w] = totals.get(w, 0) + int(n)
-        total = sum(totals.values())
-        s = pd.Series(totals, dtype="int64")
-        if len(s) > counters:
-            s = s.sort_values(ascending=False)
-            cut = int(s.iloc[counters])
-            s = s.iloc[:counters] - cut
-            s = s[s > 0]
-        out = pd.DataFrame({"word": list(s.index), "est": s.to_numpy(dtype="int64")})
-        yield pd.concat([out, pd.DataFrame({"word": [None], "est": [total]})], ignore_index=True)
-    return summarize
-
-
 def approx_top_words(weighted_words: DataFrame, support: float = 0.001, error: float = 0.00025) -> DataFrame:
-    """Words whose count is at least support * T, with estimates within error * T.
+    """Words whose count is at least (support - error) * T, with their exact counts.
 
     weighted_words has one row per word occurrence group: word and weight n.
-    Each task keeps a Misra-Gries summary of 1/error counters; summaries are
-    summed per word, which keeps the total undercount within error * T.
-    A word is reported when its estimate reaches (support - error) * T, so
-    every word at or above support * T appears, and none below
-    (support - error) * T does.
+    T is the sum of all weights. Rows without a word do not count.
     """
-    counters = int(1 / error) + 1
-    ship_by_value(__name__)
-    summaries = weighted_words.select("word", F.col("n").cast("bigint").alias("n")).mapInPandas(
-        _misra_gries(counters), "word string, est bigint")
-    merged = summaries.groupBy("word").agg(F.sum("est").alias("est"))
-    total = merged.where(F.col("word").isNull()).select(F.col("est").alias("T"))
-    words = merged.where(F.col("word").isNotNull())
-    threshold = F.lit(support - error) * total.select(F.max("T")).scalar()
-    return (words.where(F.col("est") >= threshold)
-            .select("word", F.col("est").cast("bigint").alias("count_est"))
-            .orderBy(F.col("count_est").desc(), F.col("word").asc()))
+    counts = weighted_words.where(F.col("word").isNotNull()).groupBy("word").agg(F.sum("n").cast("bigint").alias("count_est"))
+    threshold = F.lit(support - error) * counts.select(F.sum("count_est")).scalar()
+    return counts.where(F.col("count_est") >= threshold).orderBy(F.col("count_est").desc(), F.col("word").asc())

@@ -120,7 +120,7 @@ def cdx_lines(spark: SparkSession, data_dir: str, include_additional: bool = Tru
 
 def approx_top_words(spark: SparkSession, data_dir: str, crawls: Iterable[str] | None = None,
                      support: float = 0.001, error: float = 0.00025) -> DataFrame:
-    """Frequent words on tech job ad pages from mergeable heavy-hitter summaries."""
+    """Frequent words on tech job ad pages, with their exact counts."""
     weighted = content.page_words(load_ads(spark, data_dir, crawls), load_records(spark, data_dir))
     return approx.approx_top_words(weighted, support, error)
 

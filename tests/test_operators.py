@@ -62,6 +62,12 @@ def test_syndicated_groups_match_union_find(spark):
     assert got == _brute_groups(rows)
 
 
+def test_top_words_have_exact_counts_beside_many_rare_words(spark):
+    rows = [("often", 900), ("also", 500), (None, 10**6)] + [(f"rare{i}", 2) for i in range(20_000)]
+    df = spark.createDataFrame(rows, "word string, n bigint").coalesce(1)
+    assert [tuple(r) for r in approx.approx_top_words(df).collect()] == [("often", 900), ("also", 500)]
+
+
 def test_top_words_sketch_meets_its_bounds(spark):
     rng = random.Random(3)
     words = [f"w{int(rng.paretovariate(1.1)) % 3000}" for _ in range(40000)]
