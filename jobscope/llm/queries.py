@@ -11,17 +11,31 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobscope.llm import decontaminate, language, line_dedup, packing, quality, sharding, simhash, token_counts, vectors, word_model
+from jobscope.llm import (
+    byte_bpe,
+    clustering,
+    decontaminate,
+    language,
+    line_dedup,
+    packing,
+    quality,
+    sharding,
+    simhash,
+    token_counts,
+    vectors,
+    word_model,
+)
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def _tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+def _tokenizer_path(name: str = WORD_TOKENIZER) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +102,19 @@ def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     part = F.when(number % 7 != 2, F.when(F.floor(number / 7) % 10 == 0, 1).otherwise(0))
     scored = word_model.score_texts(_table(spark, data_dir, "documents"), part)
     return scored.withColumn("held_out", F.col("part").isNull()).drop("part")
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster of eight after ten rounds, with a checksum of its centroid."""
+    found = clustering.cluster_vectors(_table(spark, data_dir, "embeddings"), clusters=8, rounds=10)
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of byte-level tokens, with checksums of its ids and of the text decoded from them."""
+    path = _tokenizer_path(BYTE_TOKENIZER)
+    encoded = byte_bpe.encode_texts(_table(spark, data_dir, "documents"), path)
+    encoded = encoded.withColumn("ids_sha256", F.sha2(F.array_join("ids", ","), 256))
+    return byte_bpe.decode_ids(encoded, path).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids_sha256", F.sha2("text", 256).alias("decoded_sha256")
+    )
