@@ -82,6 +82,16 @@ RECORD_SCHEMA = T.StructType(
     ]
 )
 
+# Archive records as read from archive files: the columns of stored records and what reading adds.
+ARCHIVE_SCHEMA = T.StructType(
+    [
+        *RECORD_SCHEMA.fields,
+        T.StructField("warc_type", _S),
+        T.StructField("payload_digest", _S),
+        T.StructField("error", _S),
+    ]
+)
+
 # Hand labels of archive records.
 LABEL_SCHEMA = T.StructType(
     [

@@ -1,209 +1,254 @@
-"""Reading WARC archive files as a Spark data source.
-
-A crawl archive is a series of gzip members, one WARC record per member. The
-reader makes one input partition per file and streams its members on the
-executors in fixed-size chunks, so memory holds one record at a time and a
-file of any size never passes through the driver. Records are framed by
-their gzip member, so a payload that contains 'WARC/1.0' stays one record;
-uncompressed files are framed by Content-Length. A member cut off before its
-end becomes a row with error 'truncated', never a silent drop.
-
-Only the raw header lines, status line and payload are produced here; maps,
-typed fields and text come from the same column expressions as for stored
-records (jobscope.operators.records).
+"""WARC archive files as tables: reading them whole, fetching single records, writing them.
+
+Files lie below a root folder and are named by their path from there, as the URL index
+names them. Reading whole files cuts them into byte ranges, so one large file keeps many
+tasks busy. Fetching sorts index rows by file and offset and asks the storage only for
+the byte ranges they point at. Every task holds a few megabytes at a time.
+
+Files are read with pyarrow's file systems: local paths, and URIs such as s3:// or gs://.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Iterator, Sequence
+import re
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from jobscope.functions import records as R
-from jobscope.session import ship_by_value
-
-RAW_SCHEMA = (
-    "record_id string, warc_filename string, warc_record_offset bigint, warc_type string, "
-    "record_headers array<struct<name:string,value:string>>, http_status_line string, "
-    "http_headers array<struct<name:string,value:string>>, payload binary, error string"
-)
-
-CHUNK = 1 << 20
-CRLF2 = b"\r\n\r\n"
-
-
-def _header_lines(text: bytes) -> list[tuple[str, str]]:
-    out = []
-    for line in text.split(b"\r\n"):
-        if not line:
-            continue
-        name, sep, value = line.partition(b":")
-        if sep:
-            out.append((name.decode("utf-8", "replace").strip(), value.decode("utf-8", "replace").strip()))
-    return out
-
-
-def _split_http(block: bytes) -> tuple[str | None, list[tuple[str, str]] | None, bytes | None]:
-    """HTTP status line, header lines and body of a response or request block."""
-    if not block.startswith((b"HTTP/", b"GET ", b"POST ", b"HEAD ", b"PUT ")):
-        return None, None, block if block else None
-    head, sep, body = block.partition(CRLF2)
-    first, _, rest = head.partition(b"\r\n")
-    return first.decode("utf-8", "replace"), _header_lines(rest), body if sep else None
-
-
-def parse_record(data: bytes, filename: str, offset: int, cut_off: bool = False) -> tuple:
-    """One WARC record (headers and block) as a row of RAW_SCHEMA."""
-    head, sep, block = data.partition(CRLF2)
-    lines = head.split(b"\r\n")
-    if not sep or not lines or not lines[0].startswith(b"WARC/"):
-        return (None, filename, offset, None, [], None, None, None, "unreadable")
-    headers = _header_lines(b"\r\n".join(lines[1:]))
-    lower = {}
-    for n, v in headers:
-        lower.setdefault(n.lower(), v)
-    if block.endswith(CRLF2):
-        block = block[: -len(CRLF2)]
-    wtype = (lower.get("warc-type") or "").lower() or None
-    status_line, http_headers, payload = (None, None, block if block else None)
-    if wtype in ("response", "request"):
-        status_line, http_headers, payload = _split_http(block)
-    error = None
-    if cut_off or "warc-truncated" in lower:
-        error = "truncated"
-    elif http_headers:
-        declared = next((v for n, v in http_headers if n.lower() == "content-length"), None)
-        if declared is not None and declared.strip().isdigit() and len(payload or b"") < int(declared):
-            error = "truncated"
-    return (lower.get("warc-record-id"), filename, offset, wtype, headers, status_line, http_headers, payload, error)
-
-
-def _gzip_members(stream, chunk: int = CHUNK) -> Iterator[tuple[int, bytes, bool]]:
-    """(compressed offset, decompressed bytes, cut off) for each gzip member of a stream."""
-    offset, pending = 0, b""
-    while True:
-        if not pending:
-            pending = stream.read(chunk)
-            if not pending:
-                return
-        d = zlib.decompressobj(31)
-        parts, consumed = [], 0
-        while True:
-            out = d.decompress(pending)
-            parts.append(out)
-            if d.eof:
-                used = len(pending) - len(d.unused_data)
-                consumed += used
-                pending = d.unused_data
-                break
-            consumed += len(pending)
-            pending = stream.read(chunk)
-            if not pending:
-                try:
-                    parts.append(d.flush())
-                except zlib.error:
-                    pass
-                yield offset, b"".join(parts), True
-                return
-        yield offset, b"".join(parts), False
-        offset += consumed
-
-
-def _plain_records(stream) -> Iterator[tuple[int, bytes, bool]]:
-    """(offset, record bytes, cut off) of an uncompressed WARC file, framed by Content-Length."""
-    data, offset = stream.read(), 0
-    while offset < len(data):
-        head_end = data.find(CRLF2, offset)
-        if head_end < 0:
-            yield offset, data[offset:], True
-            return
-        length = 0
-        for n, v in _header_lines(data[offset:head_end]):
-            if n.lower() == "content-length" and v.isdigit():
-                length = int(v)
-        end = head_end + 4 + length
-        yield offset, data[offset:min(end, len(data))] + CRLF2, end > len(data)
-        offset = end + 4
+from jobscope.schemas import ARCHIVE_SCHEMA, RECORD_SCHEMA
+from jobscope.session import ship_by_value, stored
+from jobscope.sources import members as M
 
+ship_by_value(__name__)
+ship_by_value(M.__name__)
 
-def read_warc_file(path: str) -> Iterator[tuple]:
-    """All records of one WARC file (gzip members or plain), as RAW_SCHEMA rows."""
+POINTER = ["warc_filename", "warc_record_offset", "warc_record_length"]
+SPLIT_BYTES = 128 << 20
+#: Pages that one task fetches; records up to GAP bytes apart share a request of up to RANGE bytes.
+TASK_BYTES, GAP, RANGE = 32 << 20, 64 << 10, 8 << 20
+#: Payload bytes that a task sends to Spark at a time.
+BATCH_BYTES = 8 << 20
+
+
+def _folder(root: str):
+    """The file system of a folder, and the folder's path there."""
     import pyarrow.fs as pafs
 
-    fs, fpath = pafs.FileSystem.from_uri(path) if "://" in path else (pafs.LocalFileSystem(), path)
-    with fs.open_input_stream(fpath, compression=None) as f:
-        magic = f.read(2)
-    with fs.open_input_stream(fpath, compression=None) as f:
-        if magic == b"\x1f\x8b":
-            members = _gzip_members(f)
-        else:
-            members = _plain_records(f)
-        for offset, data, cut in members:
-            yield parse_record(data, path, offset, cut)
+    if re.match(r"[a-z][a-z0-9+.-]*:/", root):
+        return pafs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", root).rstrip("/"))
+    return pafs.LocalFileSystem(), root.rstrip("/")
+
 
+def _batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    waiting, size = [], 0
+    for row in rows:
+        waiting.append(row)
+        size += len(row["payload"]) + 1000
+        if size > BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(waiting, schema)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.RecordBatch.from_pylist(waiting, schema)
 
-class WarcPartition(InputPartition):
-    def __init__(self, path: str):
-        super().__init__(path)
-        self.path = path
 
+# ------------------------------------------------------------------ whole files
 
-class WarcReader(DataSourceReader):
-    def __init__(self, options: dict):
-        self.paths = [p for p in options.get("paths", options.get("path", "")).split("\n") if p]
+
+class ArchivePart(InputPartition):
+    """The records that begin between two bytes of a file."""
+
+    def __init__(self, name: str, start: int, end: int):
+        super().__init__(name)
+        self.name, self.start, self.end = name, start, end
+
+
+class ArchiveReader(DataSourceReader):
+    def __init__(self, options: dict, schema: T.StructType):
+        self.root, self.split = options["path"], int(options["split_bytes"])
+        self.types = [t for t in options["types"].split(",") if t]
+        self.schema = to_arrow_schema(schema)
 
     def partitions(self) -> Sequence[InputPartition]:
-        return [WarcPartition(p) for p in self.paths]
+        import pyarrow.fs as pafs
+
+        fs, base = _folder(self.root)
+        found = fs.get_file_info(pafs.FileSelector(base, recursive=True))
+        files = sorted((f.path[len(base) :].lstrip("/"), f.size) for f in found if f.path.endswith((".warc", ".warc.gz")) and f.is_file)
+        return [ArchivePart(name, at, at + self.split) for name, size in files for at in range(0, size, self.split)] or [ArchivePart("", 0, 0)]
+
+    def read(self, part: ArchivePart) -> Iterator[pa.RecordBatch]:
+        if not part.end:
+            return
+        fs, base = _folder(self.root)
+        with fs.open_input_file(f"{base}/{part.name}") as file:
+            source = M.ByteSource(file.read_at, file.size())
+            yield from _batches(self._rows(part, source), self.schema)
 
-    def read(self, partition: WarcPartition) -> Iterator[tuple]:
-        yield from read_warc_file(partition.path)
+    def _rows(self, part: ArchivePart, source: M.ByteSource) -> Iterator[dict]:
+        for member in M.members(source, part.start, part.end):
+            row = M.record_row(member, part.name)
+            if self.types and row.get("warc_type") and row["warc_type"] not in self.types:
+                continue
+            if "payload_digest" in self.schema.names:
+                row["payload_digest"] = M.payload_digest(row["payload"])
+            yield row
 
 
-class WarcDataSource(DataSource):
-    """spark.read.format('warc').option('paths', newline-separated files).load()"""
+class ArchiveFiles(DataSource):
+    """spark.read.format('warc-archive') with options path, columns, types and split_bytes."""
 
     @classmethod
     def name(cls) -> str:
-        return "warc"
+        return "warc-archive"
 
-    def schema(self) -> str:
-        return RAW_SCHEMA
+    def schema(self) -> T.StructType:
+        return T.StructType([ARCHIVE_SCHEMA[c] for c in self.options["columns"].split(",")])
 
-    def reader(self, schema) -> DataSourceReader:
-        return WarcReader(self.options)
+    def reader(self, schema: T.StructType) -> DataSourceReader:
+        return ArchiveReader(dict(self.options), schema)
 
 
-def list_warc_files(folder: str, suffixes: Sequence[str] = (".warc.gz", ".warc")) -> list[str]:
-    """WARC files below a folder (local or any pyarrow file system), sorted."""
-    import pyarrow.fs as pafs
+def read_archives(
+    spark: SparkSession, root: str, columns: Sequence[str] = tuple(ARCHIVE_SCHEMA.names), types: Sequence[str] = (), split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """Every record of the .warc and .warc.gz files below root, as the given columns of ARCHIVE_SCHEMA.
 
-    fs, root = pafs.FileSystem.from_uri(folder) if "://" in folder else (pafs.LocalFileSystem(), folder)
-    infos = fs.get_file_info(pafs.FileSelector(root, recursive=True))
-    prefix = folder[: len(folder) - len(root)] if "://" in folder else ""
-    return sorted(prefix + i.path for i in infos if i.type == pafs.FileType.File and i.path.endswith(tuple(suffixes)))
+    types keeps records of these WARC types, and damaged stretches whose type is unknown. Only
+    the given columns leave the reader, so a scan without payload moves no payload. split_bytes
+    is the part of a file that one task reads; the rows do not depend on it. (A payload that
+    itself holds an uncompressible archive file could be taken for records if a split or
+    damage falls into it; a split_bytes beyond the file's size avoids the former.)
+    """
+    spark.dataSource.register(ArchiveFiles)
+    options = {"path": root, "columns": ",".join(columns), "types": ",".join(types), "split_bytes": str(split_bytes)}
+    return spark.read.format("warc-archive").options(**options).load()
 
 
-def read_warc(spark: SparkSession, paths: Sequence[str], types: Sequence[str] | None = ("response",)) -> DataFrame:
-    """Archive files as one row per record of the given WARC types (all types if None).
+def read_warc(spark: SparkSession, root: str, types: Sequence[str] = ("response",), split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """Archive files as one row per record of the given WARC types (all if empty), damaged ones marked by error.
 
-    Columns: record_id, warc_filename, url, warc_date, status, record_headers
-    and http_headers (maps), payload and error.
+    Columns: record_id, warc_filename, url, warc_date, status, record_headers and http_headers
+    (maps), payload and error.
     """
-    ship_by_value(__name__)
-    spark.dataSource.register(WarcDataSource)
-    raw = spark.read.format("warc").option("paths", "\n".join(paths)).load()
-    if types is not None:
-        raw = raw.where(F.col("warc_type").isin(list(types)) | F.col("error").isNotNull())
-    maps = raw.select(
-        "record_id", "warc_filename", "warc_record_offset", "warc_type", "http_status_line", "payload", "error",
-        R.header_map(F.col("record_headers")).alias("record_headers"),
-        R.header_map(F.col("http_headers")).alias("http_headers"))
-    return maps.select(
-        "record_id", "warc_filename",
+    raw = read_archives(spark, root, [c for c in ARCHIVE_SCHEMA.names if c != "payload_digest"], types, split_bytes)
+    headers, http = R.header_map(F.col("record_headers")), R.header_map(F.col("http_headers"))
+    return raw.withColumns({"record_headers": headers, "http_headers": http}).select(
+        "record_id",
+        "warc_filename",
         R.header_value(F.col("record_headers"), "WARC-Target-URI").alias("url"),
         R.warc_timestamp(R.header_value(F.col("record_headers"), "WARC-Date")).alias("warc_date"),
         R.status_code(F.col("http_status_line"), F.col("warc_type")).alias("status"),
-        "record_headers", "http_headers", "payload", "error")
+        "record_headers",
+        "http_headers",
+        "payload",
+        "error",
+    )
+
+
+# ------------------------------------------------------------------ single records
+
+
+def _fetched(file, spots: Sequence[tuple[int, int]], name: str) -> Iterator[dict]:
+    """A row for each of the rising (offset, length) spots of a file; error is 'missing' where no record begins."""
+    size = file.size()
+    for span in M.joined_ranges(spots, GAP, RANGE):
+        start, end = min(span.start, size), min(span.end, size)
+        data, last = file.read_at(end - start, start), None
+        for number in span.pointers:
+            offset, length = spots[number]
+            if last is None or last[0] != spots[number]:
+                member = M.member_at(data[offset - span.start : offset - span.start + length], offset)
+                missing = {"warc_filename": name, "warc_record_offset": offset, "warc_record_length": length, "payload": b"", "error": "missing"}
+                last = spots[number], M.record_row(member, name) if member else missing
+            yield last[1]
+
+
+def fetch_records(rows: DataFrame, root: str, keep: Sequence[str] = ()) -> DataFrame:
+    """For each index row, its columns keep and the record it points at, as columns of ARCHIVE_SCHEMA.
+
+    rows needs warc_filename, warc_record_offset and warc_record_length. Repeated rows stay,
+    and a record is read once for neighbouring rows. error is 'missing' where there is no such
+    file or no record begins at the offset, also for a null pointer. Many rows that point at
+    one record are spread over several tasks. keep must not name columns of ARCHIVE_SCHEMA.
+    """
+    clashing = set(keep) & set(ARCHIVE_SCHEMA.names)
+    if clashing:
+        raise ValueError(f"columns that the records have too: {sorted(clashing)}")
+    offset, length = (F.col(c).cast("long") for c in POINTER[1:])
+    sound = F.coalesce((offset >= 0) & (length > 0) & F.col("warc_filename").isNotNull(), F.lit(False))
+    pointers = stored(
+        rows.select(
+            *keep,
+            F.when(sound, F.col("warc_filename")).otherwise("").alias("warc_filename"),
+            F.when(sound, offset).otherwise(0).alias("warc_record_offset"),
+            F.when(sound, length).otherwise(0).alias("warc_record_length"),
+            F.monotonically_increasing_id().alias("row"),
+        ),
+        "pointers",
+    )
+    total = pointers.agg(F.sum("warc_record_length")).first()[0] or 0
+    names = [c for c in ARCHIVE_SCHEMA.names if c != "payload_digest"]
+    schema = T.StructType([*(pointers.schema[c] for c in keep), *(ARCHIVE_SCHEMA[c] for c in names)])
+    record_schema = to_arrow_schema(T.StructType([ARCHIVE_SCHEMA[c] for c in names]))
+    kept = list(keep)
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, base = _folder(root)
+        for batch in batches:
+            files, at = batch.column("warc_filename").to_pylist(), 0
+            spots = list(zip(*(batch.column(c).to_pylist() for c in POINTER[1:])))
+            for name, group in groupby(files):
+                end = at + len(list(group))
+                try:
+                    file = fs.open_input_file(f"{base}/{name}") if name else pa.BufferReader(b"")
+                except FileNotFoundError:
+                    file = pa.BufferReader(b"")
+                with file:
+                    for records in _batches(_fetched(file, spots[at:end], name), record_schema):
+                        own = batch.slice(at, len(records)).select(kept)
+                        yield pa.RecordBatch.from_arrays([*own.columns, *records.columns], names=[*kept, *names])
+                        at += len(records)
+
+    dealt = pointers.repartitionByRange(max(1, -(-total // TASK_BYTES)), *POINTER[:2], "row").sortWithinPartitions(*POINTER)
+    return dealt.select(*keep, *POINTER).mapInArrow(fetch, schema)
+
+
+# ------------------------------------------------------------------ writing
+
+
+def write_archives(records: DataFrame, root: str) -> DataFrame:
+    """Write stored records as archive files below root, one for each warc_filename, in offset order.
+
+    Returns where each record lies now: record_id, warc_filename, source_offset (as it was),
+    warc_record_offset and warc_record_length. A file appears under its name when it is
+    whole, so a task that fails and runs again leaves nothing half written. A task writes
+    whole files one after the other and holds one record at a time.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, base = _folder(root)
+        rows = (row for batch in batches for i in range(len(batch)) for row in batch.slice(i, 1).to_pylist())
+        for name, group in groupby(rows, lambda row: row["warc_filename"]):
+            path = f"{base}/{name}"
+            fs.create_dir(path.rpartition("/")[0], recursive=True)
+            unfinished, written, at = f"{path}.{uuid.uuid4().hex}", [], 0
+            with fs.open_output_stream(unfinished, compression=None) as out:
+                for row in group:
+                    data = M.record_member(row)
+                    out.write(data)
+                    written.append((row["record_id"], name, row["warc_record_offset"], at, len(data)))
+                    at += len(data)
+            fs.move(unfinished, path)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*written)], names=["record_id", "warc_filename", "source_offset", *POINTER[1:]])
+
+    by_file = records.select(*RECORD_SCHEMA.names).repartition("warc_filename").sortWithinPartitions(*POINTER[:2])
+    places = "record_id string, warc_filename string, source_offset long, warc_record_offset long, warc_record_length long"
+    return stored(by_file.mapInArrow(write, places), "archive-places")

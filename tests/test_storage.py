@@ -13,7 +13,6 @@ from jobscope.plans import index_jobs, market_jobs
 from jobscope.schemas import INDEX_SCHEMA
 from jobscope.sources import index as index_src
 from jobscope.sources import sinks
-from jobscope.sources.warc import list_warc_files, read_warc, read_warc_file
 from tests.helpers import rows_of_spark
 
 
@@ -87,36 +86,3 @@ def test_month_layout_prunes_partitions(spark, scratch_dir, sf001):
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(fetch_year" in plan
     assert one.count() == whole.where("fetch_year = 2023 and fetch_month = 9").count() > 0
-
-
-def _member(text: bytes) -> bytes:
-    return gzip.compress(text)
-
-
-def _warc(headers: list[str], block: bytes) -> bytes:
-    return ("WARC/1.0\r\n" + "".join(h + "\r\n" for h in headers) + "\r\n").encode() + block + b"\r\n\r\n"
-
-
-def test_warc_reader_on_hand_written_archive(spark, scratch_dir):
-    # A made-up archive: a warcinfo record, a response whose payload contains
-    # 'WARC/1.0', a request, and a response cut off inside its gzip member.
-    body = b"<html><body>see WARC/1.0\r\n\r\nWARC/1.0 here</body></html>"
-    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: " + \
-        str(len(body)).encode() + b"\r\n\r\n" + body
-    recs = [
-        _member(_warc(["WARC-Type: warcinfo", "WARC-Record-ID: <urn:uuid:0>", "Content-Length: 5"], b"x: y\r\n")),
-        _member(_warc(["WARC-Type: response", "WARC-Record-ID: <urn:uuid:1>", "WARC-Target-URI: http://a.com/jobs/1",
-                       "WARC-Date: 2023-09-25T03:00:00Z", f"Content-Length: {len(http)}"], http)),
-        _member(_warc(["WARC-Type: request", "WARC-Record-ID: <urn:uuid:2>"], b"GET /jobs/1 HTTP/1.1\r\n\r\n")),
-    ]
-    cut = _member(_warc(["WARC-Type: response", "WARC-Record-ID: <urn:uuid:3>"], http))
-    path = os.path.join(scratch_dir, "a.warc.gz")
-    with open(path, "wb") as f:
-        f.write(b"".join(recs) + cut[: len(cut) // 2])
-    raw = list(read_warc_file(path))
-    assert [r[3] for r in raw] == ["warcinfo", "response", "request", None if raw[3][0] is None else "response"]
-    rows = read_warc(spark, list_warc_files(scratch_dir)).orderBy(F.col("record_id").asc_nulls_last()).collect()
-    assert rows[0].record_id == "<urn:uuid:1>" and rows[0].payload == body and rows[0].status == 200
-    assert rows[0].url == "http://a.com/jobs/1" and rows[0].error is None
-    assert rows[0].warc_date == dt.datetime(2023, 9, 25, 3, 0, 0)
-    assert len(rows) == 2 and rows[1].error is not None
