@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from jobscope.llm.tokenizing import share_tokenizer
 
 #: Bytes of text, or ids, that a task works on at a time; a longer text is a portion of its own.
-PORTION = 8 << 20
-#: About 100 MB in each worker process.
-FRAGMENTS_REMEMBERED = 500_000
+PORTION = 4 << 20
+#: About 40 MB in each worker process.
+FRAGMENTS_REMEMBERED = 200_000
 LONGEST_REMEMBERED = 48
 
 
