@@ -14,7 +14,7 @@ label.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -56,8 +56,12 @@ def tech_term_count(text: Column, terms=TECH_TERMS) -> Column:
     return F.size(F.array_intersect(F.split(F.lower(text), TOKEN_SPLIT, -1), vocab)).cast("double")
 
 
-def _score(model: PipelineModel, df: DataFrame) -> DataFrame:
-    return model.transform(df).select("record_id", vector_to_array("probability")[1].alias("p"))
+def _score(pipe: Pipeline, train: DataFrame, df: DataFrame) -> DataFrame:
+    """Scores of df by a model of train; the one label of train if it has no other, 0.5 if it is empty."""
+    seen = [r.label for r in train.select("label").distinct().collect()]
+    if len(seen) < 2:
+        return df.select("record_id", F.lit(seen[0] if seen else 0.5).cast("double").alias("p"))
+    return pipe.fit(train).transform(df).select("record_id", vector_to_array("probability")[1].alias("p"))
 
 
 def train_and_score(pages: DataFrame, labels: DataFrame, extra_features: list[str] = (), folds: int = 5,
@@ -76,16 +80,9 @@ def train_and_score(pages: DataFrame, labels: DataFrame, extra_features: list[st
     labelled = labelled.repartition(max(1, -(-n // rows_per_partition)), "record_id").persist()
     try:
         pipe = _pipeline(extra, num_features, reg, max_iter)
-        scored = []
-        for k in range(folds):
-            train = labelled.where(F.col("fold") != k)
-            if train.select("label").distinct().count() < 2:
-                continue
-            model = pipe.fit(train)
-            scored.append(_score(model, labelled.where(F.col("fold") == k)))
-        full = pipe.fit(labelled)
+        scored = [_score(pipe, labelled.where(F.col("fold") != k), labelled.where(F.col("fold") == k)) for k in range(folds)]
         others = pages.join(labels.select("record_id"), "record_id", "left_anti")
-        scored.append(_score(full, others))
+        scored.append(_score(pipe, labelled, others))
         out = scored[0]
         for s in scored[1:]:
             out = out.unionByName(s)

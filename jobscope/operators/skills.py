@@ -28,7 +28,7 @@ _AMOUNT = r"[$£€]\s*[0-9]"
 SALARY_PATTERN = f"{_PAY_WORD}{_GAP}{_AMOUNT}|{_AMOUNT}{_GAP}{_PAY_WORD}"
 #: A dollar amount near a pay word; its group is the number, with k for thousands.
 DOLLARS_PATTERN = (
-    rf"(?:(?<={_PAY_WORD}{_GAP})|(?=\$\s*[0-9]{_GAP}{_PAY_WORD}))\$\s*([0-9]+(?:,[0-9]+)*(?:\.[0-9]+)?[kK]?)"
+    rf"(?=\$)(?:(?<={_PAY_WORD}{_GAP})|(?=\$\s*[0-9]{_GAP}{_PAY_WORD}))\$\s*([0-9]+(?:,[0-9]+)*(?:\.[0-9]+)?[kK]?)"
 )
 YEARLY_SALARY = (10_000, 1_000_000)
 

@@ -1,10 +1,9 @@
 """The stored job index: export, layouts and round trips.
 
 The export job reads the URL index with its declared schema, checks crawl
-ids, keeps the tech job ads and stores them partitioned by crawl. Writing
-uses dynamic partition overwrite, so a rerun for some crawls replaces only
-those crawls, and the commit is atomic, so a run stopped midway leaves the
-earlier state. Later jobs read the stored index instead of the raw index.
+ids, keeps the tech job ads and stores them partitioned by crawl. A
+rerun for some crawls replaces those crawls, also one that has no ads any
+more, and a run stopped midway leaves the earlier state. Later jobs read the stored index instead of the raw index.
 """
 
 from __future__ import annotations
@@ -21,6 +20,8 @@ from jobscope.schemas import INDEX_COLUMNS, INDEX_SCHEMA
 from jobscope.session import run_dir
 from jobscope.sources import index as index_src
 from jobscope.sources import sinks
+from jobscope.sources.crawl_store import crawl_folders, replace_crawls
+from jobscope.sources.formats import CSV_WRITE_OPTIONS, escape_texts
 from jobscope.vocab import CRAWL_ID_PATTERN
 
 
@@ -55,19 +56,17 @@ def export_job_index(spark: SparkSession, index_path: str, out_root: str, allowe
     if files_per_crawl > 0:
         ads = ads.repartition(files_per_crawl, "crawl", "warc_filename")
     if fmt == "parquet":
-        sinks.write_parquet(ads, out_root, partition_by=["crawl"], mode="overwrite", dynamic_overwrite=True)
+        replace_crawls(ads, out_root, crawls, lambda df, path: sinks.write_parquet(df, path, partition_by=["crawl"]))
         return index_src.read_job_index(spark, out_root)
     if fmt == "csv":
-        write_index_csv(ads, out_root)
-        return index_src.read_index_csv(spark, out_root)
+        replace_crawls(ads, out_root, crawls, write_index_csv)
+        return index_src.read_index_csv(spark, out_root, crawl_folders(spark, out_root))
     raise ValueError(f"unknown format {fmt!r}; expected 'parquet' or 'csv'")
 
 
 def write_index_csv(ads: DataFrame, out_root: str) -> None:
     """The job index as headed CSV, one folder per crawl, replacing only the crawls written."""
-    from jobscope.sources.formats import CSV_WRITE_OPTIONS
-
-    (ads.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**CSV_WRITE_OPTIONS)
+    (escape_texts(ads).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**CSV_WRITE_OPTIONS)
      .option("header", "true").partitionBy("crawl").csv(out_root))
 
 

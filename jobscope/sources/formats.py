@@ -8,6 +8,9 @@ values.
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 CSV_OPTIONS: dict[str, str] = {
     # NULL is written as \N and an empty string as "", so each reads back as itself.
     "nullValue": "\\N",
@@ -30,3 +33,17 @@ CSV_OPTIONS: dict[str, str] = {
 
 # Writers quote the empty string; readers turn "" back into an empty string.
 CSV_WRITE_OPTIONS: dict[str, str] = dict(CSV_OPTIONS, emptyValue='""')
+
+
+def _texts(df: DataFrame, change) -> DataFrame:
+    return df.withColumns({c: change(F.col(f"`{c}`")) for c, kind in df.dtypes if kind == "string"})
+
+
+def escape_texts(df: DataFrame) -> DataFrame:
+    """Texts as written: one that begins with a backslash gets another, so that the text \\N is not taken for NULL."""
+    return _texts(df, lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c))
+
+
+def unescape_texts(df: DataFrame) -> DataFrame:
+    """Texts as they were before escape_texts."""
+    return _texts(df, lambda c: F.when(c.startswith("\\\\"), F.substr(c, F.lit(2))).otherwise(c))

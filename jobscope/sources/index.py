@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobscope.schemas import INDEX_COLUMNS, INDEX_SCHEMA, MONTHLY_INDEX_SCHEMA
-from jobscope.sources.formats import CSV_OPTIONS
+from jobscope.sources.crawl_store import crawl_folders
+from jobscope.sources.formats import CSV_OPTIONS, unescape_texts
 
 
 class SchemaMismatch(ValueError):
@@ -42,12 +46,15 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_job_index(spark: SparkSession, root: str) -> DataFrame:
-    """A job index stored as Parquet partitioned by crawl, read whole from its root.
+    """The stored job index of all crawls, as its latest runs left it (see crawl_store).
 
     The declared schema is given to the reader, so no footer is sampled and the
     crawl partition column keeps its string type.
     """
-    return spark.read.schema(INDEX_SCHEMA).option("basePath", root).parquet(root).select(*INDEX_COLUMNS)
+    folders = crawl_folders(spark, root)
+    if not folders:
+        return spark.createDataFrame([], INDEX_SCHEMA)
+    return spark.read.schema(INDEX_SCHEMA).option("basePath", root).parquet(*folders).select(*INDEX_COLUMNS)
 
 
 def read_monthly_index(spark: SparkSession, root: str, year: int | None = None,
@@ -78,33 +85,41 @@ def _typed_from_strings(df: DataFrame, schema: T.StructType, extra: list[str] =
     return df.select(*cols, *[F.col(c) for c in extra])
 
 
-def read_index_csv(spark: SparkSession, root: str, options: dict | None = None) -> DataFrame:
-    """A headed CSV copy of the job index stored in one folder per crawl.
+def _headed_csv(reader: DataFrameReader, paths: str | Sequence[str]) -> DataFrame | None:
+    """All columns as strings, named by the header; None if there is no file to take it from."""
+    try:
+        return reader.options(**dict(CSV_OPTIONS, header="true", enforceSchema="false")).csv(paths)
+    except AnalysisException as error:
+        if error.getCondition() not in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
+            raise
+        return None
+
+
+def read_index_csv(spark: SparkSession, root: str, folders: Sequence[str] | None = None) -> DataFrame:
+    """A headed CSV copy of the job index stored in one folder per crawl; no files give no rows.
 
-    Reads every shard under root in one scan. Columns bind by header name and
-    are cast to the declared types; crawl comes from the folder name.
+    Reads every shard under root (or under the given folders of it) in one scan. Columns
+    bind by header name and are cast to the declared types; crawl comes from the folder name.
     """
-    opts = dict(CSV_OPTIONS, header="true", enforceSchema="false")
-    opts.update(options or {})
-    raw = spark.read.options(**opts).option("basePath", root).csv(root)
-    return _typed_from_strings(raw, INDEX_SCHEMA)
+    raw = _headed_csv(spark.read.option("basePath", root), root if folders is None else list(folders)) if folders != [] else None
+    return spark.createDataFrame([], INDEX_SCHEMA) if raw is None else _typed_from_strings(unescape_texts(raw), INDEX_SCHEMA)
 
 
-def read_index_shards(spark: SparkSession, folder: str, recursive: bool = True,
-                      options: dict | None = None) -> DataFrame:
+def read_index_shards(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
     """Every *.csv shard of a stored job index folder, typed, with each row's shard file.
 
-    One scan over all shards; the shard path comes from the file metadata, so
-    nothing is listed or looped over on the driver. Partition discovery is off
-    when reading recursively, so crawl is taken from a crawl=... folder name
-    when the files do not carry it.
+    recursive also reads the shards in folders below; otherwise only the folder's own
+    files are. One scan over all shards; the shard path comes from the file metadata, so
+    nothing is listed or looped over on the driver. crawl is taken from a crawl=... folder
+    name when the files do not carry it. No shards give no rows.
     """
-    opts = dict(CSV_OPTIONS, header="true", enforceSchema="false")
-    opts.update(options or {})
-    reader = spark.read.options(**opts).option("pathGlobFilter", "*.csv")
     if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    raw = reader.csv(folder).withColumn("shard", F.col("_metadata.file_path"))
+        raw = _headed_csv(spark.read.option("pathGlobFilter", "*.csv").option("recursiveFileLookup", "true"), folder)
+    else:
+        raw = _headed_csv(spark.read, f"{folder}/*.csv")
+    if raw is None:
+        return spark.createDataFrame([], INDEX_SCHEMA).withColumn("shard", F.lit(""))
+    raw = unescape_texts(raw).withColumn("shard", F.col("_metadata.file_path"))
     if "crawl" not in raw.columns:
         from_path = F.regexp_extract(F.col("shard"), "crawl=([^/]+)/", 1)
         raw = raw.withColumn("crawl", F.when(from_path != "", F.url_decode(from_path)))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobscope.sources.formats import CSV_OPTIONS, CSV_WRITE_OPTIONS
+from jobscope.sources.formats import CSV_OPTIONS, CSV_WRITE_OPTIONS, escape_texts, unescape_texts
 
 WRITE_MODES = ("errorifexists", "overwrite", "append", "ignore")
 
@@ -34,7 +34,7 @@ def write_csv(df: DataFrame, path: str, delimiter: str = ",", header: bool = Fal
             out = out.repartition(num_files)
     if order_by:
         out = out.sortWithinPartitions(*order_by)
-    writer = (out.write.mode(mode).options(**CSV_WRITE_OPTIONS)
+    writer = (escape_texts(out).write.mode(mode).options(**CSV_WRITE_OPTIONS)
               .option("sep", delimiter).option("header", "true" if header else "false"))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -43,10 +43,10 @@ def write_csv(df: DataFrame, path: str, delimiter: str = ",", header: bool = Fal
 
 def read_csv(spark: SparkSession, path: str, schema, delimiter: str = ",", header: bool = False) -> DataFrame:
     """Read text written by write_csv with the same options, typed by schema (bound by position)."""
-    return (spark.read.options(**CSV_OPTIONS).option("sep", delimiter)
-            .option("header", "true" if header else "false")
-            .option("enforceSchema", "false" if header else "true")
-            .schema(schema).csv(path))
+    return unescape_texts(spark.read.options(**CSV_OPTIONS).option("sep", delimiter)
+                          .option("header", "true" if header else "false")
+                          .option("enforceSchema", "false" if header else "true")
+                          .schema(schema).csv(path))
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists",

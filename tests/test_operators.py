@@ -11,10 +11,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from jobscope.operators import approx, groups, market
+from jobscope.operators import approx, groups, market, selection
 from jobscope.plans import market_jobs
 from jobscope.schemas import INDEX_SCHEMA
 from jobscope.streaming import jobs
+from tests.helpers import rows_of_spark
 
 
 def _ads(spark, rows):
@@ -133,3 +134,27 @@ def test_streaming_job_index_survives_a_restart(spark, scratch_dir, sf001):
     got = jobs.read_stream_job_index(spark, sink)
     want = market_jobs.tech_job_index(spark, sf001)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_daily_stream_counts_files_that_arrive_in_any_order(spark, scratch_dir, sf001):
+    from jobscope.plans.stream_jobs import streaming_daily_postings
+
+    ads = spark.read.parquet(os.path.join(sf001, "url_index.parquet"))
+    folder = os.path.join(scratch_dir, "url_index.parquet")
+    for newest_first in ("fetch_time >= '2023-06-01'", "fetch_time < '2023-06-01'"):
+        ads.where(newest_first).coalesce(1).write.mode("append").parquet(folder)
+    whole = market.daily_postings(selection.tech_job_index(ads))
+    assert rows_of_spark(streaming_daily_postings(spark, scratch_dir)) == rows_of_spark(whole)
+
+
+def test_labelled_pages_are_scored_whatever_the_folds_hold(spark):
+    """Made up: labels of one kind only, and a single page of the other kind."""
+    from jobscope.operators.classify import train_and_score
+
+    pages = spark.createDataFrame([(str(i), "a title", f"word{i % 3} text") for i in range(12)], "record_id string, title string, text string")
+    alike = spark.createDataFrame([(str(i), 1.0) for i in range(6)], "record_id string, label double")
+    scores = {r.record_id: r.p for r in train_and_score(pages, alike, folds=3, num_features=16).collect()}
+    assert scores == {str(i): 1.0 for i in range(12)}
+    mixed = alike.union(spark.createDataFrame([("6", 0.0)], alike.schema))
+    assert train_and_score(pages, mixed, folds=3, num_features=16).count() == 12
+    assert {r.p for r in train_and_score(pages, alike.limit(0), folds=3, num_features=16).collect()} == {0.5}
