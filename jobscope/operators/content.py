@@ -14,12 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobscope.operators.pages import (
-    POINTER,
-    attach_to_ads,
-    pointed_records,
-    pointer_counts,
-)
+from jobscope.operators.pages import POINTER, pages_behind, per_ad, pointer_columns
 from jobscope.operators.records import html_column, response_records, with_text
 from jobscope.operators.selection import sample_order
 from jobscope.vocab import (
@@ -131,29 +126,25 @@ def _html(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 # ------------------------------------------------------------- ads with pages
 
 def weighted_pages(ads: DataFrame, records: DataFrame, derive, by: Sequence[str] = ()) -> DataFrame:
-    """Derived page columns joined to ad multiplicities (n) and grouping columns.
+    """Derived page columns with the number of ads (n) of each group that by names.
 
-    derive(pages) gets the pointed response records (with POINTER columns)
-    and returns POINTER plus small page-level columns.
+    derive(pages) gets the records behind the ads and returns the column weights with small
+    page-level columns.
     """
-    ptr = pointer_counts(ads, list(by))
-    pages = pointed_records(records, ptr)
-    derived = derive(pages)
-    return derived.join(ptr, POINTER, "inner")
+    derived = derive(pages_behind(ads, records, by))
+    return derived.select(*[c for c in derived.columns if c != "weights"], F.inline("weights"))
 
 
-def text_of(pages: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
-    html = pages.select(*POINTER, *extra, html_column(F.col("payload"), F.col("http_headers")).alias("html"))
-    keep = [c for c in html.columns if c != "html"]
-    return with_text(html, keep=keep)
+def text_of(pages: DataFrame, extra: Sequence[Column | str] = ()) -> DataFrame:
+    """Title, body_text and text of pages, beside their weights and extra columns."""
+    html = pages.select("weights", *extra, html_column(F.col("payload"), F.col("http_headers")).alias("html"))
+    return with_text(html)
 
 
 def tech_job_pages(ads: DataFrame, records: DataFrame) -> DataFrame:
     """One row per ad with a page: url, fetch_time, record_id, title and text."""
-    pages = pointed_records(records, ads)
-    text = text_of(pages, [F.col("record_id")]).select(*POINTER, "record_id", "title", "text")
-    joined = attach_to_ads(text, ads, ["url", "fetch_time"])
-    return joined.select("url", "fetch_time", "record_id", "title", "text")
+    pages = text_of(pages_behind(ads, records, ["url", "fetch_time"]), ["record_id"])
+    return per_ad(pages.drop("body_text")).select("url", "fetch_time", "record_id", "title", "text")
 
 
 def cap_per_group(ads: DataFrame, group: str, cap: int) -> DataFrame:
@@ -175,7 +166,7 @@ def entry_level_experience(ads: DataFrame, records: DataFrame, by_crawl: bool =
 
     def derive(pages: DataFrame) -> DataFrame:
         text = text_of(pages)
-        return text.select(*POINTER, entry_level(F.col("text")).alias("el"),
+        return text.select("weights", entry_level(F.col("text")).alias("el"),
                            requires_experience(F.col("text")).alias("rx"))
 
     weighted = weighted_pages(ads, records, derive, by)
@@ -190,9 +181,9 @@ def entry_level_experience(ads: DataFrame, records: DataFrame, by_crawl: bool =
 def qualification_counts(ads: DataFrame, records: DataFrame) -> DataFrame:
     """Occurrences of each qualification term over the ads' pages, highest first."""
     def derive(pages: DataFrame) -> DataFrame:
-        html = pages.select(*POINTER, html_column(F.col("payload"), F.col("http_headers")).alias("html"))
-        sec = html.select(*POINTER, section_lines(F.col("html")).alias("lines"))
-        return sec.select(*POINTER, qualification_terms(F.col("lines")).alias("terms")).where(F.size("terms") > 0)
+        html = pages.select("weights", html_column(F.col("payload"), F.col("http_headers")).alias("html"))
+        sec = html.select("weights", section_lines(F.col("html")).alias("lines"))
+        return sec.select("weights", qualification_terms(F.col("lines")).alias("terms")).where(F.size("terms") > 0)
 
     weighted = weighted_pages(ads, records, derive, ())
     return (weighted.select(explode_strings("terms", "term"), "n").groupBy("term")
@@ -204,7 +195,7 @@ def _words_derive(with_date: bool):
     def derive(pages: DataFrame) -> DataFrame:
         extra = [warc_day(F.col("record_headers")).alias("date")] if with_date else []
         text = text_of(pages, extra)
-        return text.select(*POINTER, *(["date"] if with_date else []), words(F.col("text")).alias("words"))
+        return text.select("weights", *(["date"] if with_date else []), words(F.col("text")).alias("words"))
     return derive
 
 
@@ -238,20 +229,21 @@ def tech_term_trend(daily_words: DataFrame, terms: Sequence[str] = TECH_TERMS, w
             .orderBy("date"))
 
 
-def fetch_coverage(index: DataFrame, ads: DataFrame, records: DataFrame, quality: DataFrame) -> DataFrame:
-    """Per crawl: index rows, ads, ads with a response record, and of those, damaged ones."""
-    captures = index.groupBy("crawl").agg(F.count(F.lit(1)).alias("captures"))
-    ptr = pointer_counts(ads, ["crawl"])
-    q = quality.select(*POINTER, F.col("error").isNotNull().alias("damaged"))
-    q = q.withColumn("warc_record_offset", F.col("warc_record_offset").cast("bigint"))
-    keys = ptr.select(*POINTER).distinct()
-    pages = q.join(keys, POINTER, "left_semi")
-    per_crawl_ads = ptr.groupBy("crawl").agg(F.sum("n").alias("ads"))
-    with_page = (pages.join(ptr, POINTER, "inner").groupBy("crawl")
-                 .agg(F.sum("n").alias("ads_with_page"), F.sum(F.when(F.col("damaged"), F.col("n"))).alias("ads_damaged")))
-    out = (captures.join(per_crawl_ads, "crawl", "left").join(with_page, "crawl", "left")
-           .select("crawl", "captures",
-                   F.coalesce(F.col("ads"), F.lit(0)).cast("bigint").alias("ads"),
-                   F.coalesce(F.col("ads_with_page"), F.lit(0)).cast("bigint").alias("ads_with_page"),
-                   F.coalesce(F.col("ads_damaged"), F.lit(0)).cast("bigint").alias("ads_damaged")))
-    return out.orderBy("crawl")
+def fetch_coverage(index: DataFrame, is_ad: Column, quality: DataFrame) -> DataFrame:
+    """Per crawl: index rows, ads, ads with a response record, and of those, damaged ones.
+
+    is_ad marks the ads of the index; quality has a pointer and error for each response
+    record. Rows that are no ads are counted into one row per crawl before the join.
+    """
+    marked = pointer_columns(index).withColumn("is_ad", F.coalesce(is_ad, F.lit(False)))
+    pointer = [F.when(F.col("is_ad"), F.col(c)).alias(c) for c in POINTER]
+    counted = marked.groupBy("crawl", *pointer).agg(F.count(F.lit(1)).alias("n"), F.count_if("is_ad").alias("ads"))
+    found = pointer_columns(quality).select(*POINTER, F.lit(True).alias("found"), F.col("error").isNotNull().alias("damaged"))
+
+    def total(column: str, where: str | None = None) -> Column:
+        return F.sum(F.when(F.col(where), F.col(column)).otherwise(0) if where else F.col(column))
+
+    return (counted.join(found, POINTER, "left").groupBy("crawl")
+            .agg(total("n").alias("captures"), total("ads").alias("ads"), total("ads", "found").alias("ads_with_page"),
+                 total("ads", "damaged").alias("ads_damaged"))
+            .orderBy("crawl"))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from jobscope.functions.dates import utc_date, utc_month, utc_year
 from jobscope.operators.content import text_of, weighted_pages
 from jobscope.operators.market import language_flags
-from jobscope.operators.pages import POINTER
 from jobscope.operators.selection import path_tokens
 from jobscope.vocab import LANGUAGES, TECH_TERMS
 
@@ -44,7 +43,7 @@ def _percent(part: str, whole: str) -> Column:
 def remote_share(ads: DataFrame, records: DataFrame, pattern: str = REMOTE_PATTERN) -> DataFrame:
     """Per month, how many ads with a page mention remote work, and their share in percent."""
     def derive(pages: DataFrame) -> DataFrame:
-        return text_of(pages).select(*POINTER, F.col("text").rlike(pattern).alias("remote"))
+        return text_of(pages).select("weights", F.col("text").rlike(pattern).alias("remote"))
 
     months = ["fetch_year", "fetch_month"]
     return (weighted_pages(_with_month(ads), records, derive, months).groupBy(*months)
@@ -55,7 +54,7 @@ def remote_share(ads: DataFrame, records: DataFrame, pattern: str = REMOTE_PATTE
 def salary_mentions(ads: DataFrame, records: DataFrame, languages: Sequence[str] = LANGUAGES) -> DataFrame:
     """Per month and programming language in the URL ('all' for every ad), how many pages state a salary."""
     def derive(pages: DataFrame) -> DataFrame:
-        return text_of(pages).select(*POINTER, F.col("text").rlike(SALARY_PATTERN).alias("salary"))
+        return text_of(pages).select("weights", F.col("text").rlike(SALARY_PATTERN).alias("salary"))
 
     flags = language_flags(F.col("url"), languages)
     named = F.array_compact(F.array(F.lit("all"), *[F.when(flags[lang], F.lit(lang)) for lang in languages]))
@@ -81,7 +80,7 @@ def yearly_salary(text: Column, bounds: tuple[int, int] = YEARLY_SALARY) -> Colu
 def salary_by_skill(ads: DataFrame, records: DataFrame, terms: Sequence[str] = TECH_TERMS) -> DataFrame:
     """Per technology in the ads' URL paths: ads that state a yearly salary, and the exact median."""
     def derive(pages: DataFrame) -> DataFrame:
-        return text_of(pages).select(*POINTER, yearly_salary(F.col("text")).alias("salary")).where("salary IS NOT NULL")
+        return text_of(pages).select("weights", yearly_salary(F.col("text")).alias("salary")).where("salary IS NOT NULL")
 
     named = F.array_sort(F.array_intersect(path_tokens(F.col("url_path")), _vocabulary(terms)))
     weighted = weighted_pages(ads.withColumn("terms", named), records, derive, ["terms"])
@@ -98,7 +97,7 @@ def _named_terms(terms: Sequence[str]):
     def derive(pages: DataFrame) -> DataFrame:
         tokens = F.split(F.lower("text"), r"[^\p{L}\p{N}#]+")
         named = F.array_sort(F.array_intersect(tokens, _vocabulary(terms)))
-        return text_of(pages).select(*POINTER, F.concat(F.array(F.lit("")), named).alias("terms"))
+        return text_of(pages).select("weights", F.concat(F.array(F.lit("")), named).alias("terms"))
     return derive
 
 

@@ -91,10 +91,8 @@ def tech_term_trend(spark: SparkSession, data_dir: str, crawls: Iterable[str] |
 
 
 def fetch_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    index = load_index(spark, data_dir)
-    recs = load_records(spark, data_dir)
-    quality = records.quality_columns(recs).select(*pages.POINTER, "error")
-    return content.fetch_coverage(index, selection.tech_job_index(index), recs, quality)
+    quality = records.quality_columns(load_records(spark, data_dir)).select(*pages.POINTER, "error")
+    return content.fetch_coverage(load_index(spark, data_dir), selection.tech_job_condition(), quality)
 
 
 def warc_fetch(spark: SparkSession, data_dir: str, crawls: Iterable[str] | None = None,
@@ -102,8 +100,8 @@ def warc_fetch(spark: SparkSession, data_dir: str, crawls: Iterable[str] | None
     """The response records the ads point at, one row per ad; pointers without a record go to a side table."""
     ads = load_ads(spark, data_dir, crawls)
     recs = load_records(spark, data_dir)
-    found = pages.pointed_records(recs, ads).select(*pages.POINTER, "record_id", "payload")
-    out = pages.attach_to_ads(found, ads, ["url", "fetch_time"]).select("url", "fetch_time", "record_id", "payload")
+    found = pages.pages_behind(ads, recs, ["url", "fetch_time"]).select("weights", "record_id", "payload")
+    out = pages.per_ad(found).select("url", "fetch_time", "record_id", "payload")
     path = missing_path or f"{run_dir(spark, 'warc-fetch')}/missing_pointers"
     pages.missing_pointers(ads, recs).write.mode("overwrite").parquet(path)
     return out
