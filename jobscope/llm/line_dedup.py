@@ -19,7 +19,7 @@ from jobscope.llm.membership import marked, membership_filter
 from jobscope.session import stored
 
 #: Word frequencies are kept by word hash, in a table of this fixed size.
-FREQUENCY_SLOTS = 1 << 16
+FREQUENCY_BITS = 20
 
 
 def _words(text: str | Column) -> Column:
@@ -42,14 +42,14 @@ def _bit(rank: Column) -> Column:
 
 
 def _slot(word_hash: Column) -> Column:
-    return F.shiftrightunsigned(word_hash, 48).cast("int")
+    return F.shiftrightunsigned(word_hash, 64 - FREQUENCY_BITS).cast("int")
 
 
 def word_frequencies(docs: DataFrame) -> Column:
     """How often the words of each hash slot occur in all documents, as one array value."""
     counted = docs.select(F.explode_outer(_words("text")).alias("word")).groupBy(_slot(F.xxhash64("word")).alias("slot")).count()
-    slots = docs.sparkSession.range(FREQUENCY_SLOTS).select(F.col("id").cast("int").alias("slot"))
-    every = slots.join(counted, "slot", "left").select(F.struct("slot", F.coalesce("count", F.lit(0)).alias("n")).alias("s"))
+    slots = docs.sparkSession.range(1 << FREQUENCY_BITS).select(F.col("id").cast("int").alias("slot"))
+    every = slots.join(counted, "slot", "left").select(F.struct("slot", F.coalesce(F.least("count", F.lit(2**31 - 1)), F.lit(0)).cast("int").alias("n")).alias("s"))
     return stored(every.agg(F.sort_array(F.collect_list("s")).getField("n").alias("n")), "word-frequencies").scalar()
 
 
@@ -74,22 +74,29 @@ def repeated_lines(docs: DataFrame, similarity: float) -> DataFrame:
     docs has doc (a key), doc_id and text. Lines come in the order of doc_id, doc and line.
     """
     t = F.lit(float(similarity))
-    rarity = lambda h: F.shiftleft(F.col("frequency")[_slot(h)], 32).bitwiseOR(h.bitwiseAND(F.lit(0x7FFFFFFF)))
-    ranked = _lines(docs).withColumn("frequency", word_frequencies(docs)).select(
-        F.struct("doc_id", "doc", "line").alias("place"), F.sort_array(F.transform(_word_set("said"), rarity)).alias("words")
+    rarity = lambda h: F.shiftleft(F.col("frequency")[_slot(h)].cast("long"), 32).bitwiseOR(h.bitwiseAND(F.lit(0x7FFFFFFF)))
+    ranked = _lines(docs).withColumn("frequency", word_frequencies(docs))
+    ranked = ranked.select("frequency", F.struct("doc_id", "doc", "line").alias("place"), F.sort_array(_word_set("said")).alias("hashes"))
+    # Sets are told apart by their whole word hashes, twice: 64 bits as a key and 32 bits as a check.
+    ranked = ranked.select(
+        "place",
+        F.xxhash64("hashes").alias("set"),
+        F.hash("hashes").alias("check"),
+        F.sort_array(F.transform("hashes", rarity)).alias("words"),
     )
     size = F.size("words")
     prefix = F.slice("words", F.lit(1), (size - F.ceil(size * t - 1e-9) + 1).cast("int"))
     lines = ranked.select(
         "place",
-        F.xxhash64("words").alias("set"),
+        "set",
+        "check",
         size.alias("size"),
         F.transform(prefix, lambda r: r.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")).alias("prefix"),
         F.aggregate("words", F.lit(0).cast("long"), lambda bits, r: bits.bitwiseXOR(_bit(r))).alias("sketch"),
     )
     lines = stored(lines, "lines")
     sets = stored(
-        lines.groupBy("set").agg(F.min("place").alias("first"), *(F.first(c).alias(c) for c in ("size", "prefix", "sketch"))),
+        lines.groupBy("set").agg(F.min("place").alias("first"), *(F.first(c).alias(c) for c in ("size", "prefix", "sketch")), F.min_by("check", "place").alias("first_check")),
         "line-sets",
     )
     postings = stored(_met_postings(sets), "postings")
@@ -134,11 +141,11 @@ def repeated_lines(docs: DataFrame, similarity: float) -> DataFrame:
     surely_open, others = (tagged.where(c).drop("marks") for c in (~is_marked, is_marked))
     still_open = surely_open.unionByName(others.join(settled, "set", "left_anti"))
     alike = settled.unionByName(like_earlier(still_open, postings))
-    firsts = sets.select("set", "first").join(alike.withColumn("near", F.lit(True)), "set", "left")
+    firsts = sets.select("set", "first", "first_check").join(alike.withColumn("near", F.lit(True)), "set", "left")
     return (
-        lines.select("set", "place")
+        lines.select("set", "check", "place")
         .join(firsts, "set")
-        .where((F.col("place") != F.col("first")) | F.col("near"))
+        .where((F.col("check") == F.col("first_check")) & ((F.col("place") != F.col("first")) | F.col("near")))
         .select("place.doc", "place.line")
     )
 
@@ -149,15 +156,15 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     Lines are compared as sets of lower-cased words. Earlier means a smaller doc_id, or a
     line further up in the same document. Lines without words stay, and every document
     stays: one whose lines all went has an empty text. A null text stays null. Repeated
-    rows count as one document and are cleaned alike. Other columns are passed on.
+    rows count as one document and are cleaned alike. Other columns are passed on, but an
+    earlier removed_lines is replaced.
     """
-    keyed = docs.withColumn("doc", F.xxhash64("doc_id", "text"))
-    gone = repeated_lines(keyed.select("doc", "doc_id", "text"), similarity)
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("doc_id", "text").alias("doc"))
+    gone = repeated_lines(keyed.select("doc", "row.doc_id", "row.text"), similarity)
     gone = gone.groupBy("doc").agg(F.collect_set("line").alias("gone"))
-    kept = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("gone", at))
-    text = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return (
-        keyed.join(gone, "doc", "left")
-        .withColumns({"text": text, "removed_lines": F.coalesce(F.size("gone"), F.lit(0))})
-        .select(*docs.columns, "removed_lines")
+    kept = F.filter(F.split("row.text", "\n"), lambda line, at: ~F.array_contains("gone", at))
+    text = F.when(F.col("gone").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n")).alias("text")
+    others = [c for c in docs.columns if c != "removed_lines"]
+    return keyed.join(gone, "doc", "left").select(
+        *(text if c == "text" else F.col("row")[c].alias(c) for c in others), F.coalesce(F.size("gone"), F.lit(0)).alias("removed_lines")
     )
