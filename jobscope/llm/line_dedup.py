@@ -75,14 +75,12 @@ def repeated_lines(docs: DataFrame, similarity: float) -> DataFrame:
     """
     t = F.lit(float(similarity))
     rarity = lambda h: F.shiftleft(F.col("frequency")[_slot(h)].cast("long"), 32).bitwiseOR(h.bitwiseAND(F.lit(0x7FFFFFFF)))
-    ranked = _lines(docs).withColumn("frequency", word_frequencies(docs))
-    ranked = ranked.select("frequency", F.struct("doc_id", "doc", "line").alias("place"), F.sort_array(_word_set("said")).alias("hashes"))
+    hashed = _lines(docs).select(F.struct("doc_id", "doc", "line").alias("place"), F.sort_array(_word_set("said")).alias("hashes"))
     # Sets are told apart by their whole word hashes, twice: 64 bits as a key and 32 bits as a check.
-    ranked = ranked.select(
-        "place",
-        F.xxhash64("hashes").alias("set"),
-        F.hash("hashes").alias("check"),
-        F.sort_array(F.transform("hashes", rarity)).alias("words"),
+    keyed = hashed.select("place", F.xxhash64("hashes").alias("set"), F.hash("hashes").alias("check"), "hashes")
+    # Each column is used once from here on, so that Spark never copies the frequencies into a row.
+    ranked = keyed.withColumn("frequency", word_frequencies(docs)).select(
+        "place", "set", "check", F.sort_array(F.transform("hashes", rarity)).alias("words")
     )
     size = F.size("words")
     prefix = F.slice("words", F.lit(1), (size - F.ceil(size * t - 1e-9) + 1).cast("int"))
