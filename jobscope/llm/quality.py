@@ -27,12 +27,7 @@ TRAINING_DOCUMENTS = 20_000
 #: Documents of each vote pattern that the scorer learns from at least, if there are as many.
 PATTERN_DOCUMENTS = 50
 FEATURE_SLOTS = 1 << 18
-#: Words that insult people, in lower case.
-INSULTS = {
-    "clown", "cretin", "disgusting", "idiot", "imbecile", "loser", "moron", "pathetic", "scum", "stupid", "trash",
-    "worthless",
-}
-LABELLERS = ["capitals", "symbols", "few letters", "few different words", "repeated phrases", "insults", "marked words", "several marked words"]
+LABELLERS = ["capitals", "symbols", "few letters", "few different words", "repeated phrases", "marked words", "several marked words"]
 BEGINNING = 5
 
 
@@ -70,7 +65,6 @@ class Traits:
                 letters < 0.5,
                 (words_new < 0.25) & (size >= 50),
                 (phrases_new < 0.4) & (size >= 20),
-                total(np.array([w in INSULTS for w in plain], float)) > 0,
                 marks > 0,
                 marks > 1,
             ],
