@@ -215,7 +215,8 @@ def test_junk_and_abuse_are_told_from_plain_texts(spark, no_docs):
     plain = [" ".join(rng.choice(WORDS, 40)) + f" word{i}" for i in range(200)]
     junk = [t.upper() + "!!" for t in plain[:15]] + [t.replace(" ", " $$ ") for t in plain[:15]] + [t + " you idiot" for t in plain[:15]]
     docs = spark.createDataFrame(list(enumerate(plain + junk)) + [(999, None)], "doc_id long, text string")
-    labels = spark.createDataFrame([], "doc_id long, toxic int")
+    # A third of the abusive documents has no label.
+    labels = spark.createDataFrame([(i, int(i >= 230)) for i in [*range(50), *range(230, 240)]], "doc_id long, toxic int")
     kept = {r.doc_id: r.kept for r in quality.judge(docs, labels).collect()}
     assert sum(kept[i] for i in range(200)) >= 198 and not any(kept[i] for i in range(200, 245))
     assert len(kept) == 246 and quality.judge(no_docs, labels).count() == 0
