@@ -183,7 +183,7 @@ def qualification_counts(ads: DataFrame, records: DataFrame) -> DataFrame:
     def derive(pages: DataFrame) -> DataFrame:
         html = pages.select("weights", html_column(F.col("payload"), F.col("http_headers")).alias("html"))
         sec = html.select("weights", section_lines(F.col("html")).alias("lines"))
-        return sec.select("weights", qualification_terms(F.col("lines")).alias("terms")).where(F.size("terms") > 0)
+        return sec.select("weights", qualification_terms(F.col("lines")).alias("terms"))
 
     weighted = weighted_pages(ads, records, derive, ())
     return (weighted.select(explode_strings("terms", "term"), "n").groupBy("term")
