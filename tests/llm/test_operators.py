@@ -173,8 +173,10 @@ def test_vector_links_equal_brute_force(spark):
             break
         label = new
     expected = {i: (int(near[i].sum()) - 1, int(label[i])) for i in range(len(rows))} | {i: (0, i) for i, _ in odd}
-    found = {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_vector_groups(table, 0.95, pivots=7).collect()}
-    assert found == expected
+    # One cell in one block, then seven cells in many blocks.
+    for options in ({}, {"pivots": 7, "block_numbers": 400}):
+        found = {r.vec_id: (r.n_links, r.component_id) for r in vectors.near_vector_groups(table, 0.95, **options).collect()}
+        assert found == expected
     assert vectors.near_vector_groups(table.limit(0)).count() == 0
 
 
@@ -184,6 +186,12 @@ def test_a_vector_of_another_length_leaves_the_others_linked(spark):
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {0: (1, 0), 1: (1, 0), 2: (0, 2), 3: (1, 3), 4: (1, 3), 5: (0, 5)}
 
 
+def test_vectors_without_an_id_and_vectors_of_one_id(spark):
+    rows = [(None, [1.0, 2.0]), (1, [1.0, 2.1]), (1, [2.0, -1.0]), (3, [2.0, -1.1]), (4, [1.0, 2.1])]
+    found = vectors.near_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert sorted(map(str, ((r.vec_id, r.component_id) for r in found))) == ["(1, 1)", "(1, 1)", "(3, 1)", "(4, 1)", "(None, None)"]
+
+
 def test_base_score_is_exact_and_the_model_beats_it_on_unseen_texts(spark, no_docs):
     rng = np.random.default_rng(5)
     texts = [" ".join(rng.choice(WORDS, 30)) + f" rare{i}" for i in range(200)] + [None]
