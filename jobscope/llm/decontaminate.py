@@ -4,8 +4,8 @@ Items and documents are sets of word shingles. An item counts as contained when
 document has at least `containment` of its shingles. Items are partitioned by size;
 each size class has a sketch length, and an item's sketch is that many of its smallest
 shingle hashes. The length leaves no room for a document that holds enough of the item
-and none of the sketch, so every match becomes a candidate. Candidates are then
-verified by counting all shared shingles.
+and none of the sketch, so every match becomes a candidate. Only candidates are then
+verified: each shingle of the item is looked up in the document.
 """
 
 from __future__ import annotations
@@ -59,9 +59,10 @@ def find_items(docs: DataFrame, items: DataFrame, containment: float = 0.8, shin
     met = stored(met, "met-shingles").distinct()
 
     candidates = met.join(sketches, "shingle").select("doc_id", "item_id").distinct()
-    shared = met.join(listed, "shingle").groupBy("doc_id", "item_id", "item_shingles").agg(F.count("*").alias("shared"))
-    same = F.equal_null(shared["doc_id"], candidates["doc_id"]) & F.equal_null(shared["item_id"], candidates["item_id"])
-    found = shared.join(candidates, same, "left_semi").withColumn("containment", F.col("shared") / F.col("item_shingles"))
+    claims = candidates.alias("c").join(listed.alias("i"), F.equal_null("c.item_id", "i.item_id")).select("c.*", "item_shingles", "shingle")
+    held = claims.alias("c").join(met.alias("m"), F.equal_null("c.doc_id", "m.doc_id") & (F.col("c.shingle") == F.col("m.shingle")), "left_semi")
+    found = held.groupBy("doc_id", "item_id", "item_shingles").agg(F.count("*").alias("shared"))
+    found = found.withColumn("containment", F.col("shared") / F.col("item_shingles"))
     return found.where(F.col("containment") >= containment - 1e-9).select(
         "doc_id", "item_id", "shared", "item_shingles", "containment"
     )
@@ -69,5 +70,5 @@ def find_items(docs: DataFrame, items: DataFrame, containment: float = 0.8, shin
 
 def without_items(docs: DataFrame, items: DataFrame, containment: float = 0.8, shingle_words: int = 5) -> DataFrame:
     """The documents that contain no item; a document with a null doc_id is judged with all such."""
-    found = find_items(docs, items, containment, shingle_words).select(F.col("doc_id").alias("found")).distinct()
-    return docs.join(found, F.equal_null(docs["doc_id"], F.col("found")), "left_anti")
+    found = find_items(docs, items, containment, shingle_words).select("doc_id").distinct()
+    return docs.join(found, F.equal_null(docs["doc_id"], found["doc_id"]), "left_anti")
