@@ -169,7 +169,7 @@ def pack_documents(
             columns = list(zip(*out)) or [()] * len(schema)
             return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
-        for batch in portions(batches):
+        for batch in portions(batches, 4000):
             ids, ends = encoder.encode(batch.column("text"))
             raw, windows = memoryview(ids).cast("B"), []
             for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), ends[:-1].tolist(), ends[1:].tolist()):

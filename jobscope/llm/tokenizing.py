@@ -58,10 +58,15 @@ class WordEncoder:
 
     def distinct(self, words: list[str]) -> list[bytes]:
         """For each word its ids as little-endian unsigned 32-bit integers."""
-        parts = [(m[1].lower(), m[2]) if (m := _PLAIN_WORD.fullmatch(w)) else (w, "") for w in words]
-        self._learn({p for pair in parts for p in pair})
         known = self._known
-        return [known[a] + known[b] if b else known[a] for a, b in parts]
+        found = list(map(known.get, words))
+        new = [at for at, ids in enumerate(found) if ids is None]
+        parts = [(m[1].lower(), m[2]) if (m := _PLAIN_WORD.fullmatch(words[at])) else (words[at], "") for at in new]
+        self._learn({p for pair in parts for p in pair})
+        for at, (a, b) in zip(new, parts):
+            found[at] = known[a] + known[b] if b else known[a]
+        known.update((words[at], found[at]) for at in new)
+        return found
 
     def _words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
         """Where each text's words begin and end, each word's number, and the numbered words."""
