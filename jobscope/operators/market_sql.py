@@ -162,3 +162,64 @@ SELECT url_surtkey AS surtUrl, strftime(timezone('UTC', fetch_time), '%Y-%m-%d %
        [CAST(warc_record_offset AS VARCHAR), warc_filename] AS additionalFields
 FROM ads
 """
+
+LIKE_FOR_LIKE_GROWTH = _ADS + """
+, crawls AS (SELECT crawl, lead(crawl) OVER (ORDER BY crawl) AS next_crawl FROM (SELECT DISTINCT crawl FROM url_index)),
+seen AS (SELECT crawl, url_host_name AS host, count(*) AS captures FROM url_index WHERE subset = 'warc' GROUP BY 1, 2),
+hits AS (SELECT crawl, url_host_name AS host, count(*) AS ads FROM ads GROUP BY 1, 2),
+hosts AS (SELECT seen.*, coalesce(hits.ads, 0) AS ads FROM seen LEFT JOIN hits USING (crawl, host))
+SELECT c.crawl, c.next_crawl, count(*) AS hosts, sum(a.captures)::BIGINT AS captures, sum(a.ads)::BIGINT AS ads,
+       sum(b.captures)::BIGINT AS next_captures, sum(b.ads)::BIGINT AS next_ads,
+       CASE WHEN sum(a.ads) > 0 THEN (sum(b.ads) / sum(b.captures)) / (sum(a.ads) / sum(a.captures)) END AS growth
+FROM crawls c JOIN hosts a ON a.crawl = c.crawl JOIN hosts b ON b.crawl = c.next_crawl AND b.host = a.host
+GROUP BY 1, 2 ORDER BY 1
+"""
+
+AD_HISTORY = _ADS + """
+, places AS (
+  SELECT url, fetch_time, content_digest, min({'f': warc_filename, 'o': warc_record_offset}) AS place FROM ads GROUP BY 1, 2, 3),
+marked AS (
+  SELECT *, row_number() OVER w AS n, lag(content_digest) OVER w AS before FROM places
+  WINDOW w AS (PARTITION BY url ORDER BY fetch_time, content_digest NULLS FIRST)),
+starts AS (SELECT *, row_number() OVER (PARTITION BY url ORDER BY n)::INT AS version, lead(n) OVER (PARTITION BY url ORDER BY n) AS next_n
+  FROM marked WHERE n = 1 OR content_digest IS DISTINCT FROM before)
+SELECT s.url, s.version, s.content_digest, s.fetch_time AS valid_from,
+       (SELECT m.fetch_time FROM marked m WHERE m.url = s.url AND m.n = s.next_n) AS valid_to,
+       (SELECT max(m.fetch_time) FROM marked m WHERE m.url = s.url AND m.n >= s.n AND (s.next_n IS NULL OR m.n < s.next_n)) AS last_seen,
+       s.place.f AS warc_filename, s.place.o AS warc_record_offset
+FROM starts s
+"""
+
+_JUDGED = f"""
+WITH labelled AS (
+  SELECT record_id, bool_and(is_tech_job) AS tech FROM ad_labels WHERE is_tech_job IS NOT NULL
+  GROUP BY record_id HAVING count(DISTINCT is_tech_job) = 1),
+judged AS (
+  SELECT DISTINCT r.record_id, l.tech, i.url_path,
+         coalesce(i.subset = 'warc' AND i.content_languages = 'eng' AND i.url_host_tld = 'com' AND i.fetch_status = 200
+           AND i.content_mime_type = 'text/html', false) AS page,
+         coalesce(contains(i.url_path, 'job') OR contains(i.url_path, 'career'), false) AS path,
+         coalesce(list_has_any(string_split_regex(lower(i.url_path), '[/_%\\-?=()&+.]'), [{_TERMS}]), false) AS term
+  FROM warc_records r JOIN labelled l USING (record_id)
+  JOIN url_index i ON i.warc_filename = r.warc_filename AND i.warc_record_offset = r.warc_record_offset
+  WHERE len(list_filter(r.record_headers, lambda h: lower(h.name) = 'warc-type' AND lower(h.value) = 'response')) > 0)
+"""
+
+JOB_FILTER_ACCURACY = _JUDGED + """
+, kept AS (
+  SELECT r.rule, r.rank, j.tech, CASE r.rule WHEN 'page_filter' THEN page WHEN 'job_path_filter' THEN path
+         WHEN 'tech_term_filter' THEN term ELSE page AND path AND term END AS kept
+  FROM (VALUES ('page_filter', 1), ('job_path_filter', 2), ('tech_term_filter', 3), ('tech_job_index', 4)) r(rule, rank) LEFT JOIN judged j ON true)
+SELECT rule, count(*) FILTER (kept) AS kept, count(*) FILTER (kept AND tech) AS tech_kept,
+       100.0::DOUBLE * count(*) FILTER (kept AND tech) / nullif(count(*) FILTER (kept), 0) AS precision_pct,
+       100.0::DOUBLE * count(*) FILTER (kept AND tech) / nullif(count(*) FILTER (tech), 0) AS recall_pct
+FROM kept GROUP BY rule
+"""
+
+VOCABULARY_CANDIDATES = _JUDGED + """
+, words AS (
+  SELECT tech, unnest(list_distinct(string_split_regex(lower(url_path), '[/_%\\-?=()&+.]'))) AS word
+  FROM judged WHERE page AND path AND NOT term)
+SELECT word, count(*) FILTER (tech) AS gained, count(*) FILTER (NOT tech) AS let_in
+FROM words WHERE word <> '' GROUP BY word HAVING count(*) FILTER (tech) > 0 ORDER BY gained DESC, let_in, word
+"""

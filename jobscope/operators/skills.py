@@ -92,11 +92,15 @@ def _vocabulary(terms: Sequence[str]) -> Column:
     return F.array(*[F.lit(t) for t in sorted(set(terms))])
 
 
+def named_terms(text: Column, terms: Sequence[str] = TECH_TERMS) -> Column:
+    """The vocabulary terms that a text names, each once and in byte order."""
+    return F.array_sort(F.array_intersect(F.split(F.lower(text), r"[^\p{L}\p{N}#]+"), _vocabulary(terms)))
+
+
 def _named_terms(terms: Sequence[str]):
     """Each page's vocabulary terms in byte order, after '' which stands for the page itself."""
     def derive(pages: DataFrame) -> DataFrame:
-        tokens = F.split(F.lower("text"), r"[^\p{L}\p{N}#]+")
-        named = F.array_sort(F.array_intersect(tokens, _vocabulary(terms)))
+        named = named_terms(F.col("text"), terms)
         return text_of(pages).select("weights", F.concat(F.array(F.lit("")), named).alias("terms"))
     return derive
 

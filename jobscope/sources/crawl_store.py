@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 MANIFEST = "number long, crawl string, folder string, has_rows boolean"
 
@@ -45,3 +46,11 @@ def crawl_folders(spark: SparkSession, root: str) -> list[str]:
     """The folders that hold the store's rows now, one for each crawl that has any."""
     latest = _manifest(spark, root).groupBy("crawl").agg(F.max_by(F.struct("folder", "has_rows"), "number").alias("now"))
     return sorted(f"{root}/{r.now.folder}/crawl={r.crawl}" for r in latest.collect() if r.now.has_rows)
+
+
+def read_crawls(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """All rows of the store now, with the columns of schema."""
+    folders = crawl_folders(spark, root)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", root).parquet(*folders).select(*schema.names)
