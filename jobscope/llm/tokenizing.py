@@ -62,10 +62,12 @@ class WordEncoder:
         found = list(map(known.get, words))
         new = [at for at, ids in enumerate(found) if ids is None]
         parts = [(m[1].lower(), m[2]) if (m := _PLAIN_WORD.fullmatch(words[at])) else (words[at], "") for at in new]
-        self._learn({p for pair in parts for p in pair})
+        # Forms of words met before are likely to come again; those of rare words would only fill the memory.
+        again = [at for at, (a, _) in zip(new, parts) if a in known]
+        self._learn({a for a, _ in parts} | {b for _, b in parts})
         for at, (a, b) in zip(new, parts):
             found[at] = known[a] + known[b] if b else known[a]
-        known.update((words[at], found[at]) for at in new)
+        known.update((words[at], found[at]) for at in again)
         return found
 
     def _words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -79,21 +81,16 @@ class WordEncoder:
     def count(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where each text's words begin and end, and each word's characters and tokens."""
         bounds, numbers, words = self._words(texts)
-        tokens = np.fromiter(map(len, self.distinct(words.to_pylist())), np.int64, len(words)) // 4
+        tokens = np.fromiter(map(len, self.distinct(words.to_numpy(zero_copy_only=False).tolist())), np.int64, len(words)) // 4
         characters = pc.utf8_length(words).to_numpy().astype(np.int64)
         return bounds, characters[numbers], tokens[numbers]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where each text's ids begin and end."""
         bounds, numbers, words = self._words(texts)
-        ids = self.distinct(words.to_pylist())
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        flat = np.frombuffer(b"".join(ids), "<u4")
-        starts = np.cumsum(sizes) - sizes
-        lengths = sizes[numbers]
-        ends = np.concatenate(([0], np.cumsum(lengths)))
-        jump = np.repeat(starts[numbers] - ends[:-1], lengths)
-        return flat[jump + np.arange(ends[-1])], ends[bounds]
+        ids = pa.array(self.distinct(words.to_numpy(zero_copy_only=False).tolist()), pa.large_binary()).take(pa.array(numbers))
+        _, ends, flat = ids.buffers()
+        return np.frombuffer(flat or b"", "<u4"), np.frombuffer(ends, np.int64)[: len(numbers) + 1][bounds] // 4
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
