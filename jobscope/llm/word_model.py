@@ -31,7 +31,8 @@ RANGE_ROWS = 4096
 LEAST_RANGES = 64
 #: Steps of an octave to which ratios of two estimates are rounded when the weights are learned.
 RATIO_STEPS = 16
-END = 0
+#: The end token's hash, odd like those of all words: from 0 the pair of two ends would get the same key as the end.
+END = 1
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -56,7 +57,7 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class Steps:
     """The tokens of some texts, and their distinct pairs of a word and the one before it.
 
-    keys holds the hashes of the words (odd, or END) and then those of the pairs (even).
+    keys holds the hashes of the words (odd) and then those of the pairs (even).
     """
 
     def __init__(self, texts: pa.Array):
@@ -128,7 +129,7 @@ def _corpus_counts(docs: DataFrame) -> DataFrame:
         main, apart = (_unpacked(group.column(c), np.int32) for c in ("main", "apart"))
         distinct, at = np.unique(keys, return_inverse=True)
         all_main, seen = (np.bincount(at, n, len(distinct)).astype(np.int64) for n in (main, main + apart))
-        word = (distinct % 2 == 1) | (distinct == END)
+        word = distinct % 2 == 1
         sums = {"main_tokens": all_main[word].sum(), "tokens": seen[word].sum(), "words": np.count_nonzero(seen[word])}
         cuts = np.concatenate(([0], np.cumsum(pc.binary_length(group.column("keys")).to_numpy()) // 8))
         asked = apart > 0

@@ -209,6 +209,15 @@ def test_base_score_is_exact_and_the_model_beats_it_on_unseen_texts(spark, no_do
     assert word_model.score_texts(no_docs, part).count() == 0
 
 
+def test_texts_without_words_count_as_one_end_token_each(spark):
+    docs = spark.createDataFrame(list(enumerate(["a b", "", None, " \t", "b"])), "doc_id long, text string")
+    rows = word_model.score_texts(docs, F.lit(0)).collect()
+    assert {r.train_tokens for r in rows} == {8}
+    base = {r.doc_id: r.base_score for r in rows}
+    assert base[1] == base[2] == base[3] == pytest.approx(np.log10(6 / 12))
+    assert base[0] == pytest.approx(np.log10(2 / 12) + np.log10(3 / 12) + np.log10(6 / 12))
+
+
 def test_rare_words_are_predicted_from_the_word_before(spark):
     rng = np.random.default_rng(11)
     texts = [" ".join(f"first{i} second{i}" for i in rng.integers(0, 1500, 50)) for _ in range(400)]
