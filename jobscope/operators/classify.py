@@ -14,8 +14,11 @@ label.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from functools import reduce
+from multiprocessing.pool import ThreadPool
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 
 from jobscope.operators.content import entry_level, requires_experience
 from jobscope.operators.records import page_text
-from jobscope.session import shared_dir
+from jobscope.session import run_dir, stored
 from jobscope.vocab import TECH_TERMS
 
 # Words are runs of letters, digits, '#' and '+' (so c#, c++ stay whole).
@@ -38,16 +41,18 @@ def consistent_labels(labels: DataFrame, label: str, where=None) -> DataFrame:
             .where(F.col("lo") == F.col("hi")).select("record_id", F.col("lo").cast("double").alias("label")))
 
 
-def _pipeline(extra_features: list[str], num_features: int, reg: float, max_iter: int) -> Pipeline:
+def _features(pages: DataFrame, extra_features: list[str], num_features: int) -> DataFrame:
+    """record_id and features of each page: hashed words of title and text, and the extra columns."""
     stages = [
         RegexTokenizer(inputCol="title", outputCol="title_tokens", pattern=TOKEN_SPLIT, toLowercase=True),
         RegexTokenizer(inputCol="text", outputCol="text_tokens", pattern=TOKEN_SPLIT, toLowercase=True),
         HashingTF(inputCol="title_tokens", outputCol="title_tf", numFeatures=num_features // 4, binary=True),
         HashingTF(inputCol="text_tokens", outputCol="text_tf", numFeatures=num_features, binary=True),
         VectorAssembler(inputCols=["title_tf", "text_tf", *extra_features], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=max_iter),
     ]
-    return Pipeline(stages=stages)
+    for stage in stages:
+        pages = stage.transform(pages)
+    return pages.select("record_id", "features")
 
 
 def tech_term_count(text: Column, terms=TECH_TERMS) -> Column:
@@ -56,39 +61,41 @@ def tech_term_count(text: Column, terms=TECH_TERMS) -> Column:
     return F.size(F.array_intersect(F.split(F.lower(text), TOKEN_SPLIT, -1), vocab)).cast("double")
 
 
-def _score(pipe: Pipeline, train: DataFrame, df: DataFrame) -> DataFrame:
-    """Scores of df by a model of train; the one label of train if it has no other, 0.5 if it is empty."""
-    seen = [r.label for r in train.select("label").distinct().collect()]
-    if len(seen) < 2:
-        return df.select("record_id", F.lit(seen[0] if seen else 0.5).cast("double").alias("p"))
-    return pipe.fit(train).transform(df).select("record_id", vector_to_array("probability")[1].alias("p"))
-
-
 def train_and_score(pages: DataFrame, labels: DataFrame, extra_features: list[str] = (), folds: int = 5,
                     num_features: int = 1 << 12, reg: float = 0.01, max_iter: int = 50,
-                    rows_per_partition: int = 50_000) -> DataFrame:
+                    rows_per_partition: int = 5_000) -> DataFrame:
     """Out-of-fold scores for labelled pages, full-model scores for the others.
 
     pages: record_id, text and any extra feature columns. labels: record_id, label.
+    A model's score is the one label of its training pages if they have no other, and 0.5 if there are none.
     """
-    extra = list(extra_features)
-    shared_dir(pages.sparkSession)
-    labelled = pages.join(labels, "record_id").withColumn("fold", F.abs(F.xxhash64("record_id")) % folds)
-    # Training iterates many small jobs over the labelled rows: keep them in
-    # as few partitions as their size needs.
-    n = labelled.count()
-    labelled = labelled.repartition(max(1, -(-n // rows_per_partition)), "record_id").persist()
-    try:
-        pipe = _pipeline(extra, num_features, reg, max_iter)
-        scored = [_score(pipe, labelled.where(F.col("fold") != k), labelled.where(F.col("fold") == k)) for k in range(folds)]
-        others = pages.join(labels.select("record_id"), "record_id", "left_anti")
-        scored.append(_score(pipe, labelled, others))
-        out = scored[0]
-        for s in scored[1:]:
-            out = out.unionByName(s)
-        return out.checkpoint()
-    finally:
-        labelled.unpersist()
+    spark = pages.sparkSession
+    fold = F.when(F.col("label").isNotNull(), F.abs(F.xxhash64("record_id")) % folds)
+    features = _features(pages, list(extra_features), num_features).join(labels.select("record_id", "label"), "record_id", "left")
+    # Pages are read once; training and scoring start from their stored features.
+    features = stored(features.withColumn("fold", fold), "page-features")
+    labelled = stored(features.where("fold IS NOT NULL"), "labelled-pages")
+    others = features.where("fold IS NULL")
+    found = labelled.groupBy("fold", "label").count().collect()
+    models = run_dir(spark, "page-models")
+    regression = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=max_iter)
+
+    def score(k: int | None) -> DataFrame:
+        """Scores of fold k by a model of the other folds; for None, of pages without a label by a model of all."""
+        train, rest = (labelled, others) if k is None else (labelled.where(F.col("fold") != k), labelled.where(F.col("fold") == k))
+        used = [r for r in found if r.fold != k]
+        seen = {r.label for r in used}
+        if len(seen) < 2:
+            return rest.select("record_id", F.lit(seen.pop() if seen else 0.5).cast("double").alias("p"))
+        # Training runs many short jobs: keep its rows in as few partitions as their number needs.
+        parts = -(-sum(r["count"] for r in used) // rows_per_partition)
+        # A fitted model holds on to the Spark session, which cannot always be sent to the executors; a stored one does not.
+        regression.fit(train.repartition(parts, "record_id")).save(f"{models}/{k}")
+        model = LogisticRegressionModel.load(f"{models}/{k}")
+        return model.transform(rest).select("record_id", vector_to_array("probability")[1].alias("p"))
+
+    with ThreadPool(folds + 1) as pool:
+        return reduce(DataFrame.unionByName, pool.map(inheritable_thread_target(spark)(score), [*range(folds), None]))
 
 
 def text_pages(records: DataFrame) -> DataFrame:

@@ -147,6 +147,21 @@ def test_daily_stream_counts_files_that_arrive_in_any_order(spark, scratch_dir,
     assert rows_of_spark(streaming_daily_postings(spark, scratch_dir)) == rows_of_spark(whole)
 
 
+def test_pages_are_scored_in_a_session_that_has_observed_a_table(spark):
+    from pyspark.sql import Observation
+
+    from jobscope.operators.classify import train_and_score
+
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    # Made up: pages about bread and about code.
+    pages = spark.createDataFrame([(str(i), "a title", ("bread", "code")[i % 2] + " text") for i in range(16)], "record_id string, title string, text string")
+    labels = spark.createDataFrame([(str(i), float(i % 2)) for i in range(12)], "record_id string, label double")
+    scores = {r.record_id: r.p for r in train_and_score(pages, labels, folds=2, num_features=64).collect()}
+    assert {i: p >= 0.5 for i, p in scores.items()} == {str(i): i % 2 == 1 for i in range(16)}
+
+
 def test_labelled_pages_are_scored_whatever_the_folds_hold(spark):
     """Made up: labels of one kind only, and a single page of the other kind."""
     from jobscope.operators.classify import train_and_score
