@@ -120,6 +120,15 @@ def test_streaming_daily_postings_survive_a_restart(spark, scratch_dir, sf001):
     assert got == want
 
 
+def test_waiting_files_are_counted_in_one_batch(spark, scratch_dir, sf0001):
+    _split_index(sf0001, scratch_dir, 5)
+    sink, ckpt = os.path.join(scratch_dir, "posters"), os.path.join(scratch_dir, "ckpt")
+    jobs.run_until_caught_up(jobs.start_poster_counts_stream(jobs.read_index_stream(spark, scratch_dir), sink, ckpt))
+    ads = selection.tech_job_index(spark.read.parquet(os.path.join(sf0001, "url_index.parquet")))
+    assert sum(r.ads for r in jobs.read_poster_counts(spark, sink).collect()) == ads.count() > 0
+    assert [f for f in os.listdir(sink) if f.startswith("batch_id=")] == ["batch_id=0"]
+
+
 def test_streaming_job_index_survives_a_restart(spark, scratch_dir, sf001):
     staged = os.path.join(scratch_dir, "staged")
     source = os.path.join(scratch_dir, "source")
