@@ -120,13 +120,35 @@ def test_streaming_daily_postings_survive_a_restart(spark, scratch_dir, sf001):
     assert got == want
 
 
-def test_waiting_files_are_counted_in_one_batch(spark, scratch_dir, sf0001):
-    _split_index(sf0001, scratch_dir, 5)
+def _write_five_index_files(spark, folder: str) -> None:
+    """Made up: a job ad in each file, three by one poster."""
+    for i, poster in enumerate("aabab"):
+        row = dict.fromkeys((f.name for f in INDEX_SCHEMA.fields), None)
+        row |= {"crawl": "CC-MAIN-2023-39", "subset": "warc", "fetch_status": 200, "content_languages": "eng", "url_host_tld": "com"}
+        row |= {"content_mime_detected": "text/html", "content_mime_type": "text/html", "url_path": "/jobs/java", "url_host_2nd_last_part": poster}
+        row |= {"fetch_time": dt.datetime(2023, 9, 1 + i % 2, 12)}
+        rows = spark.createDataFrame([tuple(row.values())], INDEX_SCHEMA)
+        rows.coalesce(1).write.mode("append").parquet(os.path.join(folder, "url_index.parquet"))
+
+
+def _batches(sink: str) -> list[str]:
+    return [f for f in os.listdir(sink) if f.startswith("batch_id=")]
+
+
+def test_waiting_files_are_counted_in_one_batch(spark, scratch_dir):
+    _write_five_index_files(spark, scratch_dir)
     sink, ckpt = os.path.join(scratch_dir, "posters"), os.path.join(scratch_dir, "ckpt")
     jobs.run_until_caught_up(jobs.start_poster_counts_stream(jobs.read_index_stream(spark, scratch_dir), sink, ckpt))
-    ads = selection.tech_job_index(spark.read.parquet(os.path.join(sf0001, "url_index.parquet")))
-    assert sum(r.ads for r in jobs.read_poster_counts(spark, sink).collect()) == ads.count() > 0
-    assert [f for f in os.listdir(sink) if f.startswith("batch_id=")] == ["batch_id=0"]
+    assert {r.poster: r.ads for r in jobs.read_poster_counts(spark, sink).collect()} == {"a": 3, "b": 2}
+    assert _batches(sink) == ["batch_id=0"]
+
+
+def test_waiting_files_are_counted_by_day_in_one_batch(spark, scratch_dir):
+    _write_five_index_files(spark, scratch_dir)
+    sink, ckpt = os.path.join(scratch_dir, "daily"), os.path.join(scratch_dir, "ckpt")
+    jobs.run_until_caught_up(jobs.start_daily_postings_stream(jobs.read_index_stream(spark, scratch_dir), sink, ckpt))
+    assert [r["count"] for r in jobs.read_daily_postings(spark, sink).collect()] == [3, 2]
+    assert _batches(sink) == ["batch_id=0"]
 
 
 def test_streaming_job_index_survives_a_restart(spark, scratch_dir, sf001):
