@@ -12,14 +12,19 @@ computed in full.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobscope.llm.membership import marked, membership_filter
-from jobscope.session import stored
+from jobscope.session import passing_folder, stored
 
 #: Word frequencies are kept by word hash, in a table of this fixed size.
 FREQUENCY_BITS = 20
+#: Words are compared in so many parts, one after the other: only one part's postings take up disk space at a time.
+PARTS = 4
 
 
 def _words(text: str | Column) -> Column:
@@ -53,19 +58,40 @@ def word_frequencies(docs: DataFrame) -> Column:
     return stored(every.agg(F.sort_array(F.collect_list("s")).getField("n").alias("n")), "word-frequencies").scalar()
 
 
-def _met_postings(sets: DataFrame) -> DataFrame:
-    """A row for each set and prefix word that it shares with another set.
-
-    lead is the smallest doc_id that holds the word. All columns are used on both sides
-    of the join, so that both read the same shuffle.
-    """
-    postings = sets.select(
-        "set", F.coalesce("first.doc_id", F.lit(-(2**63))).alias("doc_id"), "size", "sketch", F.posexplode_outer("prefix").alias("at", "word")
-    ).repartition("word")
-    holders = postings.groupBy("word").agg(
-        F.min("doc_id").alias("lead"), F.count("set").alias("holders"), F.max("size"), F.max("at"), F.max("sketch")
+def _may_be_alike(a: str, b: str, t: Column) -> Column:
+    """Whether two postings of a word pass the length, positional and sketch filters."""
+    a, b = (lambda c, of=of: F.col(f"{of}.{c}") for of in (a, b))
+    shared = F.ceil((a("size") + b("size")) * t / (1 + t) - 1e-9)
+    return (
+        (a("set") != b("set"))
+        & (F.least(a("size"), b("size")) >= F.greatest(a("size"), b("size")) * t - 1e-9)
+        & (F.least(a("size") - a("at"), b("size") - b("at")) >= shared)
+        & (F.bit_count(a("sketch").bitwiseXOR(b("sketch"))) <= a("size") + b("size") - 2 * shared)
     )
-    return postings.join(holders.where("holders > 1").select("word", "lead", "holders"), "word")
+
+
+def _postings(sets: DataFrame, part: int) -> DataFrame:
+    """word, post (a set that has it in its prefix) and holders (their number), for one part of the words."""
+    each = sets.select(F.posexplode("prefix").alias("at", "word"), F.col("first.doc_id").alias("doc_id"), "set", "size", "sketch", "open")
+    each = each.where(F.col("word") % PARTS == part).select("word", F.struct("doc_id", "set", "size", "at", "sketch", "open").alias("post"))
+    return each.withColumn("holders", F.count("post").over(Window.partitionBy("word")))
+
+
+def _pairs_with_first(sets: DataFrame, part: int, t: Column, folder: str) -> DataFrame:
+    """Pairs of sets that may be alike, one of them the first holder of a word that both have."""
+    first = F.min("post").over(Window.partitionBy("word")).alias("first")
+    return _postings(sets, part).where("holders > 1").select("post", first).where(_may_be_alike("first", "post", t)).select("first.set", "post.set")
+
+
+def _pairs_with_open(sets: DataFrame, part: int, t: Column, folder: str) -> DataFrame:
+    """Pairs of an open set and any earlier one that may be alike; words with two holders are done."""
+    any_open = F.max("post.open").over(Window.partitionBy("word"))
+    met = _postings(sets, part).where("holders > 2").withColumn("any_open", any_open).where("any_open").select("word", "post.*")
+    # Stored first, so that Spark can divide the pairs of a frequent word among tasks.
+    met = stored(met, "postings", folder)
+    a, b = met.drop("open").alias("a"), met.where("open").alias("b")
+    in_order = F.col("a.doc_id").isNull() | (F.col("a.doc_id") <= F.col("b.doc_id"))
+    return a.join(b, (F.col("a.word") == F.col("b.word")) & in_order & _may_be_alike("a", "b", t)).select("a.set", "b.set")
 
 
 def repeated_lines(docs: DataFrame, similarity: float) -> DataFrame:
@@ -73,6 +99,12 @@ def repeated_lines(docs: DataFrame, similarity: float) -> DataFrame:
 
     docs has doc (a key), doc_id and text. Lines come in the order of doc_id, doc and line.
     """
+    with passing_folder(docs.sparkSession, "line-tables") as folder:
+        return stored(_repeated_lines(docs, similarity, folder), "repeated-lines")
+
+
+def _repeated_lines(docs: DataFrame, similarity: float, folder: str) -> DataFrame:
+    """The same, from tables stored in a folder."""
     t = F.lit(float(similarity))
     rarity = lambda h: F.shiftleft(F.col("frequency")[_slot(h)].cast("long"), 32).bitwiseOR(h.bitwiseAND(F.lit(0x7FFFFFFF)))
     hashed = _lines(docs).select(F.struct("doc_id", "doc", "line").alias("place"), F.sort_array(_word_set("said")).alias("hashes"))
@@ -92,54 +124,39 @@ def repeated_lines(docs: DataFrame, similarity: float) -> DataFrame:
         F.transform(prefix, lambda r: r.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")).alias("prefix"),
         F.aggregate("words", F.lit(0).cast("long"), lambda bits, r: bits.bitwiseXOR(_bit(r))).alias("sketch"),
     )
-    lines = stored(lines, "lines")
+    lines = stored(lines, "lines", folder)
     sets = stored(
         lines.groupBy("set").agg(F.min("place").alias("first"), *(F.first(c).alias(c) for c in ("size", "prefix", "sketch")), F.min_by("check", "place").alias("first_check")),
         "line-sets",
+        folder,
     )
-    postings = stored(_met_postings(sets), "postings")
-
-    def like_earlier(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        """The sets of `later` that are similar to a set of `earlier` that comes before them."""
-        a, b = earlier.alias("a"), later.alias("b")
-        shared = F.ceil((F.col("a.size") + F.col("b.size")) * t / (1 + t) - 1e-9)
-        left_over = F.least(F.col("a.size") - F.col("a.at"), F.col("b.size") - F.col("b.at"))
-        pairs = (
-            a.join(
-                b,
-                (F.col("a.word") == F.col("b.word"))
-                & (F.col("a.set") != F.col("b.set"))
-                & (F.col("a.doc_id") <= F.col("b.doc_id"))
-                & (F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * t - 1e-9)
-                & (left_over >= shared)
-                & (F.bit_count(F.col("a.sketch").bitwiseXOR(F.col("b.sketch"))) <= F.col("a.size") + F.col("b.size") - 2 * shared),
-            )
-            .select(F.col("a.set").alias("earlier"), F.col("b.set").alias("later"))
-            .distinct()
-        )
-        pairs = stored(pairs, "line-pairs")
-        met = pairs.select(F.explode(F.array("earlier", "later")).alias("set")).distinct()
-        met = stored(sets.select("set", "first").join(met, "set"), "met-lines")
+
+    def alike(compared: DataFrame, pairs_of: Callable[[DataFrame, int, Column, str], DataFrame]) -> DataFrame:
+        """The later set of each pair that is similar indeed."""
+        parts = []
+        for part in range(PARTS):
+            with passing_folder(docs.sparkSession, "line-postings") as passing:
+                parts.append(stored(pairs_of(compared, part, t, passing).toDF("one", "other").distinct(), "line-pairs", folder))
+        pairs = reduce(DataFrame.unionByName, parts).distinct()
+        met = pairs.select(F.explode(F.array("one", "other")).alias("set")).distinct()
+        met = stored(sets.select("set", "first").join(met, "set"), "met-lines", folder)
         place = F.xxhash64("doc", "line")
         marks = membership_filter(met.select(F.xxhash64("first.doc", "first.line").alias("place")))
         said = _lines(docs).withColumn("marks", marks).where(marked(F.col("marks"), place)).select("doc", "line", "said")
         words = met.join(said, (F.col("first.doc") == said["doc"]) & (F.col("first.line") == said["line"]))
-        words = stored(words.select("set", "first", _word_set("said").alias("words")).dropDuplicates(["set"]), "met-words")
-        both = pairs.join(words.toDF("earlier", "first_x", "x"), "earlier").join(words.toDF("later", "first_y", "y"), "later")
+        words = stored(words.select("set", "first", _word_set("said").alias("words")).dropDuplicates(["set"]), "met-words", folder)
+        both = pairs.join(words.toDF("one", "first_x", "x"), "one").join(words.toDF("other", "first_y", "y"), "other")
         common = F.size(F.array_intersect("x", "y"))
-        alike = common >= (F.size("x") + F.size("y") - common) * t - 1e-9
-        return both.where((F.col("first_x") < F.col("first_y")) & alike).select(F.col("later").alias("set")).distinct()
+        enough = common >= (F.size("x") + F.size("y") - common) * t - 1e-9
+        later = F.when(F.col("first_x") < F.col("first_y"), F.col("other")).otherwise(F.col("one"))
+        return both.where(enough).select(later.alias("set")).distinct()
 
     # A passage that thousands of documents vary is mostly settled by its first holder, so
-    # only the sets still open meet all others. Words with two holders are done by then.
-    settled = stored(like_earlier(postings, postings.where("doc_id = lead")), "settled-lines")
-    postings = postings.where("holders > 2").drop("lead", "holders")
-    tagged = postings.withColumn("marks", membership_filter(settled))
-    is_marked = marked(F.col("marks"), F.col("set"))
-    surely_open, others = (tagged.where(c).drop("marks") for c in (~is_marked, is_marked))
-    still_open = surely_open.unionByName(others.join(settled, "set", "left_anti"))
-    alike = settled.unionByName(like_earlier(still_open, postings))
-    firsts = sets.select("set", "first", "first_check").join(alike.withColumn("near", F.lit(True)), "set", "left")
+    # only the sets still open meet all others.
+    settled = stored(alike(sets.withColumn("open", F.lit(True)), _pairs_with_first), "settled-lines", folder)
+    open_sets = sets.join(settled.withColumn("near", F.lit(True)), "set", "left").withColumn("open", F.col("near").isNull())
+    alike_sets = settled.unionByName(alike(open_sets, _pairs_with_open)).distinct()
+    firsts = sets.select("set", "first", "first_check").join(alike_sets.withColumn("near", F.lit(True)), "set", "left")
     return (
         lines.select("set", "check", "place")
         .join(firsts, "set")

@@ -1,6 +1,11 @@
 """Lines that only look alike to short hashes stay, whatever the table's columns are called."""
 
+import glob
+
+import pyarrow.parquet as pq
+
 from jobscope.llm import line_dedup
+from jobscope.session import shared_dir
 
 
 def test_words_with_equal_short_hashes_are_told_apart(spark):
@@ -11,3 +16,14 @@ def test_words_with_equal_short_hashes_are_told_apart(spark):
     assert [found[i].text for i in range(4)] == [texts[0], texts[1], "", texts[3]]
     assert [found[i].removed_lines for i in range(4)] == [0, 0, 1, 0]
     assert found[0].doc == "x" and found[0].gone == [1] and len(found[0]) == 5
+
+
+def test_tables_of_all_lines_are_gone_when_the_repeated_ones_are_found(spark):
+    # Made-up lines: 300 different ones, and 20 that say one of them again.
+    texts = [" ".join(f"w{i % 300}x{k}" for k in range(8)) for i in range(320)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    stored_files = lambda: set(glob.glob(f"{shared_dir(spark)}/jobscope-runs/**/*.parquet", recursive=True))
+    before = stored_files()
+    cleaned = line_dedup.dedup_lines(docs)
+    assert sum(pq.read_metadata(f).num_rows for f in stored_files() - before) < 50
+    assert {r.doc_id for r in cleaned.where("removed_lines = 1").collect()} == set(range(300, 320))
