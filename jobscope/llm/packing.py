@@ -26,6 +26,8 @@ from jobscope.llm.tokenizing import encoder_of, portions, share_tokenizer
 
 CONTEXTS = (2048, 1024, 512, 256)
 STEP_TOKENS = 32 * 2048
+#: Sequences that a task hands over at a time: two megabytes of tokens.
+WINDOWS_SENT = 256
 SCHEMA = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, "
     "sequence_id long, offset long, sequence_length long, step long"
@@ -156,18 +158,19 @@ def pack_documents(
         made = steps = 0
         end = end_id.to_bytes(4, "little")
 
-        def rows(windows: list[list[Piece]]) -> pa.RecordBatch:
+        def rows(windows: list[list[Piece]]) -> Iterator[pa.RecordBatch]:
             nonlocal made, steps
-            groups, out = _dealt(windows, step_tokens), []
-            for window, group in zip(windows, groups):
-                at, total = 0, sum(p.length for p in window)
-                for p in window:
-                    out.append((p.doc_id, p.start, p.length, p.ids, p.doc_tokens, first + made, at, total, first + steps + group))
-                    at += p.length
-                made += 1
+            groups = _dealt(windows, step_tokens)
+            for begin in range(0, len(windows), WINDOWS_SENT):
+                out = []
+                for window, group in zip(windows[begin : begin + WINDOWS_SENT], groups[begin:]):
+                    at, total = 0, sum(p.length for p in window)
+                    for p in window:
+                        out.append((p.doc_id, p.start, p.length, p.ids, p.doc_tokens, first + made, at, total, first + steps + group))
+                        at += p.length
+                    made += 1
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), schema)], schema=schema)
             steps += max(groups, default=-1) + 1
-            columns = list(zip(*out)) or [()] * len(schema)
-            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
         for batch in portions(batches, 4000):
             ids, ends = encoder.encode(batch.column("text"))
@@ -175,9 +178,10 @@ def pack_documents(
             for doc_id, a, b in zip(batch.column("doc_id").to_pylist(), ends[:-1].tolist(), ends[1:].tolist()):
                 n = b - a + 1
                 windows += packer.add(Piece(doc_id, 0, n, bytes(raw[4 * a : 4 * b]) + end, n))
+            del ids, raw
             windows += packer.windows()
             for at in range(0, len(windows), 4096):
-                yield rows(windows[at : at + 4096])
-        yield rows(list(packer.rest()))
+                yield from rows(windows[at : at + 4096])
+        yield from rows(list(packer.rest()))
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(pack, SCHEMA)

@@ -3,6 +3,7 @@
 import os
 import re
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -247,3 +248,19 @@ def test_a_rare_kind_of_junk_is_found_when_few_documents_are_learned_from(spark)
     judged = quality.judge(docs, spark.createDataFrame([], "doc_id long, toxic int"), max_documents=100)
     kept = {r.doc_id: r.kept for r in judged.collect()}
     assert sum(kept[i] for i in range(3000)) >= 2970 and not any(kept[i] for i in range(3000, 3006))
+
+
+def test_packed_sequences_leave_a_task_in_small_batches(spark, monkeypatch):
+    """Runs the task's function here, on made-up texts of 1.2 million tokens."""
+    import pyarrow as pa
+
+    class Table:
+        sparkSession = spark
+        select = lambda self, *columns: self
+        mapInArrow = lambda self, function, schema: function
+
+    monkeypatch.setattr(packing, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    texts = pa.RecordBatch.from_pydict({"doc_id": list(range(400)), "text": ["one " * 3000] * 400})
+    batches = list(packing.pack_documents(Table(), TOKENIZER)(iter([texts])))
+    assert sum(sum(b.column("length").to_pylist()) for b in batches) == 400 * 3001
+    assert max(sum(b.column("length").to_pylist()) for b in batches) <= 256 * 2048
