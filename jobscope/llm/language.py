@@ -193,7 +193,8 @@ def identify(docs: DataFrame, model: dict, penalty: float = SWITCH_PENALTY) -> D
             names=["lang", "score", "spans"],
         )
 
-    found = F.arrow_udf(predict, f"struct<lang: string, score: double, spans: {spans_type}>")
+    # Spark copies a deterministic function into filters on its result, and would then read every text twice.
+    found = F.arrow_udf(predict, f"struct<lang: string, score: double, spans: {spans_type}>").asNondeterministic()
     return (
         docs.withColumn("_found", found(F.col("text").cast("string")))
         .withColumns({"lang_pred": F.col("_found.lang"), "lang_score": F.col("_found.score"), "lang_spans": F.col("_found.spans")})

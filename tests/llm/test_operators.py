@@ -148,6 +148,13 @@ def test_languages_of_texts_and_spans(spark, docs):
     assert {r.lang_pred for r in language.identify(docs, nothing).collect()} == {"und"}
 
 
+def test_a_filter_on_languages_reads_no_text_twice(spark):
+    docs = spark.range(10).select(F.col("id").alias("doc_id"), F.concat(F.lit("the text "), "id").alias("text"), F.lit("en").alias("lang"))
+    found = language.identify(docs, language.learn(docs)).where("lang_pred <> 'und' AND lang_score >= 0.5")
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert found.count() == 10
+
+
 def test_shards_have_equal_bytes_and_gapless_slots(spark, no_docs):
     rows = [(i, "same text" if i % 3 == 0 else f"text {i} " * (i % 7)) for i in range(3000)] + [(3000, None)]
     dealt = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), 8).toPandas()
