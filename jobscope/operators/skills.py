@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobscope.functions.dates import utc_date, utc_month, utc_year
-from jobscope.operators.content import text_of, weighted_pages
+from jobscope.operators.content import explode_strings, text_of, weighted_pages
 from jobscope.operators.market import language_flags
 from jobscope.operators.selection import path_tokens
 from jobscope.vocab import LANGUAGES, TECH_TERMS
@@ -132,7 +132,7 @@ def rising_skills(ads: DataFrame, records: DataFrame, terms: Sequence[str] = TEC
     """
     dated = ads.withColumn("date", utc_date("fetch_time"))
     weighted = weighted_pages(dated, records, _named_terms(terms), ["date"])
-    daily = weighted.select(F.explode("terms").alias("term"), "date", "n").groupBy("term", "date").agg(F.sum("n").alias("n"))
+    daily = weighted.select(explode_strings("terms", "term"), "date", "n").groupBy("term", "date").agg(F.sum("n").alias("n"))
     everything = Window.partitionBy(F.lit(0))
     age = F.date_diff(F.max("date").over(everything), F.col("date"))
     periods = daily.withColumn("age", age).groupBy("term").agg(

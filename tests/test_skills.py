@@ -129,3 +129,8 @@ def test_long_chains_of_ads_are_one_group(spark):
     assert got == {"u0000": (2000, 499.5), "x": (1, 0.0), "y": (1, 0.0)}
     assert {(r.group_id, r.group_urls, r.group_posters) for r in groups.syndicated_ad_groups(ads).collect()} == {
         ("u0000", 1001, 1), ("x", 1, 0), ("y", 1, 1)}
+
+
+def test_rising_skills_read_each_page_once(spark, sf0001):
+    plan = page_jobs.rising_skills(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("array_intersect(") == 1
