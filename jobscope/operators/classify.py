@@ -100,7 +100,9 @@ def train_and_score(pages: DataFrame, labels: DataFrame, extra_features: list[st
 
 def text_pages(records: DataFrame) -> DataFrame:
     """Response records with non-empty page text, with tech-term counts of title and text."""
-    return (page_text(records).where(F.col("text") != "")
+    # A filter on the text would make Spark work out each page's text several times more, to filter the records first.
+    page = F.array(F.struct("record_id", "title", "text"))
+    return (page_text(records).select(F.inline(F.filter(page, lambda p: p["text"] != "")))
             .select("record_id", "title", "text", tech_term_count(F.col("title")).alias("title_tech"),
                     tech_term_count(F.col("text")).alias("text_tech")))
 

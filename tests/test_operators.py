@@ -204,3 +204,14 @@ def test_labelled_pages_are_scored_whatever_the_folds_hold(spark):
     mixed = alike.union(spark.createDataFrame([("6", 0.0)], alike.schema))
     assert train_and_score(pages, mixed, folds=3, num_features=16).count() == 12
     assert {r.p for r in train_and_score(pages, alike.limit(0), folds=3, num_features=16).collect()} == {0.5}
+
+
+def test_pages_with_text_are_read_once(spark, sf0001):
+    from jobscope.operators.classify import text_pages
+    from jobscope.operators.records import page_text
+
+    records = spark.read.parquet(os.path.join(sf0001, "warc_records.parquet"))
+    pages = text_pages(records)
+    plan = pages._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("(script|style)") == 2, "once for the title and once for the body"
+    assert {r.record_id for r in pages.collect()} == {r.record_id for r in page_text(records).collect() if r.text}
