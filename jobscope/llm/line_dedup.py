@@ -2,12 +2,13 @@
 
 An exact set-similarity join over the distinct word sets of lines. Each set's words
 are put in one order for the whole corpus, rarest first. Two sets of Jaccard
-similarity t share a word among the first |s| - ceil(t |s|) + 1 of each (prefix
-filter). Pairs that meet there must have sizes within a factor of t (length filter)
-and enough words after the first shared one (positional filter). A 64-bit sketch of each
-set, whose bits flip with its words, drops most other pairs: two sketches never differ in
-more bits than their sets in words. The Jaccard similarity of the pairs left is then
-computed in full.
+similarity t share a word among the first |s| - ceil(t |s|) + 1 of each, and among
+still fewer of the smaller one (prefix filter). Pairs that meet there must have sizes
+within a factor of t (length filter) and enough words after the first shared one
+(positional filter). A sketch of each set, whose bits flip with its words, drops most
+other pairs: two sketches never differ in more bits than their sets in words. It has 64
+bits, and 256 for long lines, which would fill 64. The Jaccard similarity of the pairs
+left is then computed in full.
 """
 
 from __future__ import annotations
@@ -25,35 +26,39 @@ from jobscope.session import passing_folder, stored
 FREQUENCY_BITS = 20
 #: Words are compared in so many parts, one after the other: only one part's postings take up disk space at a time.
 PARTS = 4
+#: Sets of so many words have a wide sketch too.
+LONG_LINE = 100
 
 
-def _words(text: str | Column) -> Column:
-    """Lower-cased words between white space, with empty ones; a plain split is fast."""
-    return F.split(F.translate(F.lower(text), "\t\n\r\x0b\x0c", "     "), " ")
+def _word_lines(text: str) -> Column:
+    """Lower-cased lines whose words stand between spaces; replacing signs one by one is faster than translate."""
+    return F.split(reduce(lambda c, sign: F.replace(c, F.lit(sign), F.lit(" ")), "\t\r\x0b\x0c", F.lower(text)), "\n")
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """doc_id, doc, line (its number from 0) and said (its text) of the lines with words."""
-    lines = docs.select("doc_id", "doc", F.posexplode_outer(F.split("text", "\n")).alias("line", "said"))
-    return lines.where(F.col("said").rlike(r"[^\x20\x09-\x0D]"))
-
-
-def _word_set(said: str) -> Column:
-    return F.array_distinct(F.transform(F.array_remove(_words(said), ""), lambda w: F.xxhash64(w)))
+def _word_set(line: str) -> Column:
+    return F.array_distinct(F.transform(F.array_remove(F.split(line, " "), ""), lambda w: F.xxhash64(w)))
 
 
 def _bit(rank: Column) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), rank.bitwiseAND(F.lit(63)).cast("int"))
 
 
+def _sketch(words: str, quarter: int | None = None) -> Column:
+    """64 bits that flip with the words, or with those of one quarter of all words."""
+    flip = lambda bits, r: bits.bitwiseXOR(_bit(r))
+    if quarter is not None:
+        flip = lambda bits, r: F.when(r.bitwiseAND(F.lit(192)) == 64 * quarter, bits.bitwiseXOR(_bit(r))).otherwise(bits)
+    return F.aggregate(words, F.lit(0).cast("long"), flip)
+
+
 def _slot(word_hash: Column) -> Column:
     return F.shiftrightunsigned(word_hash, 64 - FREQUENCY_BITS).cast("int")
 
 
-def word_frequencies(docs: DataFrame) -> Column:
-    """How often the words of each hash slot occur in all documents, as one array value."""
-    counted = docs.select(F.explode_outer(_words("text")).alias("word")).groupBy(_slot(F.xxhash64("word")).alias("slot")).count()
-    slots = docs.sparkSession.range(1 << FREQUENCY_BITS).select(F.col("id").cast("int").alias("slot"))
+def word_frequencies(lines: DataFrame) -> Column:
+    """In how many lines the words of each hash slot occur, as one array value."""
+    counted = lines.select(F.explode_outer("hashes").alias("word")).groupBy(_slot(F.col("word")).alias("slot")).count()
+    slots = lines.sparkSession.range(1 << FREQUENCY_BITS).select(F.col("id").cast("int").alias("slot"))
     every = slots.join(counted, "slot", "left").select(F.struct("slot", F.coalesce(F.least("count", F.lit(2**31 - 1)), F.lit(0)).cast("int").alias("n")).alias("s"))
     return stored(every.agg(F.sort_array(F.collect_list("s")).getField("n").alias("n")), "word-frequencies").scalar()
 
@@ -62,36 +67,40 @@ def _may_be_alike(a: str, b: str, t: Column) -> Column:
     """Whether two postings of a word pass the length, positional and sketch filters."""
     a, b = (lambda c, of=of: F.col(f"{of}.{c}") for of in (a, b))
     shared = F.ceil((a("size") + b("size")) * t / (1 + t) - 1e-9)
+    differ = a("size") + b("size") - 2 * shared
+    wide = reduce(Column.__add__, (F.bit_count(a("wide")[i].bitwiseXOR(b("wide")[i])) for i in range(4)))
     return (
         (a("set") != b("set"))
         & (F.least(a("size"), b("size")) >= F.greatest(a("size"), b("size")) * t - 1e-9)
         & (F.least(a("size") - a("at"), b("size") - b("at")) >= shared)
-        & (F.bit_count(a("sketch").bitwiseXOR(b("sketch"))) <= a("size") + b("size") - 2 * shared)
+        & (F.bit_count(a("sketch").bitwiseXOR(b("sketch"))) <= differ)
+        & (a("wide").isNull() | b("wide").isNull() | (wide <= differ))
     )
 
 
 def _postings(sets: DataFrame, part: int) -> DataFrame:
-    """word, post (a set that has it in its prefix) and holders (their number), for one part of the words."""
-    each = sets.select(F.posexplode("prefix").alias("at", "word"), F.col("first.doc_id").alias("doc_id"), "set", "size", "sketch", "open")
-    each = each.where(F.col("word") % PARTS == part).select("word", F.struct("doc_id", "set", "size", "at", "sketch", "open").alias("post"))
-    return each.withColumn("holders", F.count("post").over(Window.partitionBy("word")))
+    """A row for each word in the prefix of a set, for one part of the words."""
+    each = sets.select(F.posexplode("prefix").alias("at", "word"), F.col("first.doc_id").alias("doc_id"), "set", "size", "sketch", "wide", "open")
+    return each.where(F.col("word") % PARTS == part)
 
 
-def _pairs_with_first(sets: DataFrame, part: int, t: Column, folder: str) -> DataFrame:
+def _pairs_with_first(sets: DataFrame, part: int, t: Column) -> DataFrame:
     """Pairs of sets that may be alike, one of them the first holder of a word that both have."""
+    posts = _postings(sets, part).select("word", F.struct("doc_id", "set", "size", "at", "sketch", "wide").alias("post"))
     first = F.min("post").over(Window.partitionBy("word")).alias("first")
-    return _postings(sets, part).where("holders > 1").select("post", first).where(_may_be_alike("first", "post", t)).select("first.set", "post.set")
+    return posts.select("post", first).where(_may_be_alike("first", "post", t)).select("first.set", "post.set")
 
 
-def _pairs_with_open(sets: DataFrame, part: int, t: Column, folder: str) -> DataFrame:
-    """Pairs of an open set and any earlier one that may be alike; words with two holders are done."""
-    any_open = F.max("post.open").over(Window.partitionBy("word"))
-    met = _postings(sets, part).where("holders > 2").withColumn("any_open", any_open).where("any_open").select("word", "post.*")
-    # Stored first, so that Spark can divide the pairs of a frequent word among tasks.
-    met = stored(met, "postings", folder)
-    a, b = met.drop("open").alias("a"), met.where("open").alias("b")
-    in_order = F.col("a.doc_id").isNull() | (F.col("a.doc_id") <= F.col("b.doc_id"))
-    return a.join(b, (F.col("a.word") == F.col("b.word")) & in_order & _may_be_alike("a", "b", t)).select("a.set", "b.set")
+def _pairs_with_open(sets: DataFrame, part: int, t: Column) -> DataFrame:
+    """Pairs of an open set and any earlier one that may be alike."""
+    posts = _postings(sets, part)
+    # The smaller set of a pair has a shared word among fewer of its first words.
+    a = posts.where(F.col("at") <= F.col("size") - F.ceil(F.col("size") * 2 * t / (1 + t) - 1e-9)).alias("a")
+    b = posts.alias("b")
+    smaller = (F.col("a.size") < F.col("b.size")) | ((F.col("a.size") == F.col("b.size")) & (F.col("a.set") < F.col("b.set")))
+    open_after = lambda x, y: F.col(f"{x}.open") & (F.col(f"{y}.doc_id").isNull() | (F.col(f"{y}.doc_id") <= F.col(f"{x}.doc_id")))
+    later_open = open_after("a", "b") | open_after("b", "a")
+    return a.join(b, (F.col("a.word") == F.col("b.word")) & smaller & later_open & _may_be_alike("a", "b", t)).select("a.set", "b.set")
 
 
 def repeated_lines(docs: DataFrame, similarity: float) -> DataFrame:
@@ -107,44 +116,43 @@ def _repeated_lines(docs: DataFrame, similarity: float, folder: str) -> DataFram
     """The same, from tables stored in a folder."""
     t = F.lit(float(similarity))
     rarity = lambda h: F.shiftleft(F.col("frequency")[_slot(h)].cast("long"), 32).bitwiseOR(h.bitwiseAND(F.lit(0x7FFFFFFF)))
-    hashed = _lines(docs).select(F.struct("doc_id", "doc", "line").alias("place"), F.sort_array(_word_set("said")).alias("hashes"))
-    # Sets are told apart by their whole word hashes, twice: 64 bits as a key and 32 bits as a check.
-    keyed = hashed.select("place", F.xxhash64("hashes").alias("set"), F.hash("hashes").alias("check"), "hashes")
+    said = docs.select("doc_id", "doc", F.posexplode_outer(_word_lines("text")).alias("line", "said")).where(F.col("said").rlike("[^ ]"))
+    hashed = said.select(F.struct("doc_id", "doc", "line").alias("place"), F.sort_array(_word_set("said")).alias("hashes"))
+    # Texts are read once. Sets are told apart by their whole word hashes, twice: 64 bits as a key and 32 bits as a check.
+    lines = stored(hashed.select("place", F.xxhash64("hashes").alias("set"), F.hash("hashes").alias("check"), "hashes"), "lines", folder)
     # Each column is used once from here on, so that Spark never copies the frequencies into a row.
-    ranked = keyed.withColumn("frequency", word_frequencies(docs)).select(
+    ranked = lines.withColumn("frequency", word_frequencies(lines)).select(
         "place", "set", "check", F.sort_array(F.transform("hashes", rarity)).alias("words")
     )
     size = F.size("words")
     prefix = F.slice("words", F.lit(1), (size - F.ceil(size * t - 1e-9) + 1).cast("int"))
-    lines = ranked.select(
+    ranked = ranked.select(
         "place",
         "set",
         "check",
         size.alias("size"),
         F.transform(prefix, lambda r: r.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")).alias("prefix"),
-        F.aggregate("words", F.lit(0).cast("long"), lambda bits, r: bits.bitwiseXOR(_bit(r))).alias("sketch"),
-    )
-    lines = stored(lines, "lines", folder)
-    sets = stored(
-        lines.groupBy("set").agg(F.min("place").alias("first"), *(F.first(c).alias(c) for c in ("size", "prefix", "sketch")), F.min_by("check", "place").alias("first_check")),
-        "line-sets",
-        folder,
+        F.when(size < LONG_LINE, _sketch("words")).alias("sketch"),
+        F.when(size >= LONG_LINE, F.array(*(_sketch("words", quarter) for quarter in range(4)))).alias("wide"),
     )
-
-    def alike(compared: DataFrame, pairs_of: Callable[[DataFrame, int, Column, str], DataFrame]) -> DataFrame:
+    # The quarters' bits together are those of all words.
+    together = reduce(Column.bitwiseXOR, (F.col("wide")[i] for i in range(4)))
+    ranked = ranked.withColumn("sketch", F.coalesce("sketch", together))
+    one_of = (F.first(c).alias(c) for c in ("size", "prefix", "sketch", "wide"))
+    sets = ranked.groupBy("set").agg(F.min("place").alias("first"), *one_of, F.min_by("check", "place").alias("first_check"), F.count("*").alias("n"))
+    sets = stored(sets, "line-sets", folder)
+
+    def alike(compared: DataFrame, pairs_of: Callable[[DataFrame, int, Column], DataFrame]) -> DataFrame:
         """The later set of each pair that is similar indeed."""
-        parts = []
-        for part in range(PARTS):
-            with passing_folder(docs.sparkSession, "line-postings") as passing:
-                parts.append(stored(pairs_of(compared, part, t, passing).toDF("one", "other").distinct(), "line-pairs", folder))
+        parts = [stored(pairs_of(compared, part, t).toDF("one", "other").distinct(), "line-pairs", folder) for part in range(PARTS)]
         pairs = reduce(DataFrame.unionByName, parts).distinct()
         met = pairs.select(F.explode(F.array("one", "other")).alias("set")).distinct()
         met = stored(sets.select("set", "first").join(met, "set"), "met-lines", folder)
-        place = F.xxhash64("doc", "line")
         marks = membership_filter(met.select(F.xxhash64("first.doc", "first.line").alias("place")))
-        said = _lines(docs).withColumn("marks", marks).where(marked(F.col("marks"), place)).select("doc", "line", "said")
-        words = met.join(said, (F.col("first.doc") == said["doc"]) & (F.col("first.line") == said["line"]))
-        words = stored(words.select("set", "first", _word_set("said").alias("words")).dropDuplicates(["set"]), "met-words", folder)
+        held = lines.withColumn("marks", marks).where(marked(F.col("marks"), F.xxhash64("place.doc", "place.line")))
+        held = held.select(F.col("place.doc").alias("doc"), F.col("place.line").alias("line"), F.col("hashes").alias("words"))
+        words = met.join(held, (F.col("first.doc") == held["doc"]) & (F.col("first.line") == held["line"]))
+        words = stored(words.select("set", "first", "words").dropDuplicates(["set"]), "met-words", folder)
         both = pairs.join(words.toDF("one", "first_x", "x"), "one").join(words.toDF("other", "first_y", "y"), "other")
         common = F.size(F.array_intersect("x", "y"))
         enough = common >= (F.size("x") + F.size("y") - common) * t - 1e-9
@@ -156,10 +164,10 @@ def _repeated_lines(docs: DataFrame, similarity: float, folder: str) -> DataFram
     settled = stored(alike(sets.withColumn("open", F.lit(True)), _pairs_with_first), "settled-lines", folder)
     open_sets = sets.join(settled.withColumn("near", F.lit(True)), "set", "left").withColumn("open", F.col("near").isNull())
     alike_sets = settled.unionByName(alike(open_sets, _pairs_with_open)).distinct()
-    firsts = sets.select("set", "first", "first_check").join(alike_sets.withColumn("near", F.lit(True)), "set", "left")
+    firsts = sets.select("set", "first", "first_check", "n").join(alike_sets.withColumn("near", F.lit(True)), "set", "left")
     return (
         lines.select("set", "check", "place")
-        .join(firsts, "set")
+        .join(firsts.where("n > 1 OR near").drop("n"), "set")
         .where((F.col("check") == F.col("first_check")) & ((F.col("place") != F.col("first")) | F.col("near")))
         .select("place.doc", "place.line")
     )

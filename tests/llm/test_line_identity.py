@@ -1,6 +1,7 @@
 """Lines that only look alike to short hashes stay, whatever the table's columns are called."""
 
 import glob
+import random
 
 import pyarrow.parquet as pq
 
@@ -27,3 +28,21 @@ def test_tables_of_all_lines_are_gone_when_the_repeated_ones_are_found(spark):
     cleaned = line_dedup.dedup_lines(docs)
     assert sum(pq.read_metadata(f).num_rows for f in stored_files() - before) < 50
     assert {r.doc_id for r in cleaned.where("removed_lines = 1").collect()} == set(range(300, 320))
+
+
+def test_long_lines_that_only_share_words_are_not_compared_in_full(spark, monkeypatch):
+    # Made-up lines of 200 words out of 1,000; the last one says the first again but for one word.
+    draw = random.Random(5)
+    lines = [draw.sample([f"w{i}" for i in range(1000)], 200) for _ in range(40)]
+    texts = [" ".join(words) for words in [*lines, [*lines[0][1:], "other"]]]
+    compared, stored = [], line_dedup.stored
+
+    def counted(df, name, *folder):
+        table = stored(df, name, *folder)
+        compared.extend(table.collect() if name == "line-pairs" else [])
+        return table
+
+    monkeypatch.setattr(line_dedup, "stored", counted)
+    cleaned = line_dedup.dedup_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.doc_id for r in cleaned.where("removed_lines = 1").collect()] == [40]
+    assert len({frozenset(pair) for pair in compared}) == 1
