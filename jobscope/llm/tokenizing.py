@@ -25,6 +25,7 @@ WORDS_REMEMBERED = 600_000
 # letters and the signs are separate pieces for the tokenizer. Apostrophes are not among
 # the signs, since some endings begin with one.
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+_LETTERS = re.compile(r"[a-zà-öø-ÿ]+")
 
 
 def portions(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
@@ -43,14 +44,36 @@ class WordEncoder:
 
         self._tokenizer = Tokenizer.from_str(spec)
         self._known: dict[str, bytes] = {}
+        vocabulary = self._tokenizer.get_vocab()
+        #: Whether a token is the last one of a word of letters.
+        self._last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def _learn_letters(self, words: list[str]) -> bool:
+        """Learn words of letters a hundred to a text, which is faster; False if the tokens do not show where they end."""
+        texts = [" ".join(words[at : at + 100]) for at in range(0, len(words), 100)]
+        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in found), "<u4")
+        ends = (4 * (np.flatnonzero(self._last[ids]) + 1)).tolist()
+        if len(ends) != len(words):
+            return False
+        raw = ids.tobytes()
+        self._known.update((w, raw[a:b]) for w, a, b in zip(words, [0, *ends], ends))
+        return True
 
     def _learn(self, words: set[str]) -> None:
         todo = [w for w in words if w not in self._known]
         if len(self._known) + len(todo) > WORDS_REMEMBERED:
             self._known.clear()
             todo = list(words)
-        for at in range(0, len(todo), 10_000):
-            part = todo[at : at + 10_000]
+        letters = [w for w in todo if _LETTERS.fullmatch(w)]
+        single = [w for w in todo if not _LETTERS.fullmatch(w)]
+        for at in range(0, len(letters), 10_000):
+            part = letters[at : at + 10_000]
+            if not self._learn_letters(part):
+                single += part
+        for at in range(0, len(single), 10_000):
+            part = single[at : at + 10_000]
             ids = [e.ids for e in self._tokenizer.encode_batch_fast(part, add_special_tokens=False)]
             raw = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
             ends = [4 * n for n in accumulate(map(len, ids))]

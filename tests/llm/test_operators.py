@@ -18,6 +18,7 @@ from jobscope.llm import (
     sharding,
     simhash,
     token_counts,
+    tokenizing,
     vectors,
     word_model,
 )
@@ -271,3 +272,20 @@ def test_packed_sequences_leave_a_task_in_small_batches(spark, monkeypatch):
     batches = list(packing.pack_documents(Table(), TOKENIZER)(iter([texts])))
     assert sum(sum(b.column("length").to_pylist()) for b in batches) == 400 * 3001
     assert max(sum(b.column("length").to_pylist()) for b in batches) <= 256 * 2048
+
+
+def test_plain_words_are_encoded_in_groups_with_the_ids_they_have_alone():
+    with open(TOKENIZER, encoding="utf-8") as f:
+        encoder = tokenizing.WordEncoder(f.read())
+    library, sent = encoder._tokenizer, []
+
+    class Counted:
+        def encode_batch_fast(self, texts, **options):
+            sent.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    encoder._tokenizer = Counted()
+    words = [f"{a}{b}{c}" for a in ("über", "the", "q") for b in "abcdefghij" for c in ("ing", "ßt", "xqz")] + ["it's", "a1b2", "日本", "w</w>"]
+    alone = [library.encode(w, add_special_tokens=False).ids for w in words]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.distinct(words)] == alone
+    assert len(sent) < 10
