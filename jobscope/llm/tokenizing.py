@@ -25,7 +25,7 @@ WORDS_REMEMBERED = 600_000
 # letters and the signs are separate pieces for the tokenizer. Apostrophes are not among
 # the signs, since some endings begin with one.
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
-_LETTERS = re.compile(r"[a-zà-öø-ÿ]+")
+_LETTERS = re.compile(r"[a-zß-öø-ÿ]+")
 
 
 def portions(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
