@@ -132,12 +132,9 @@ def _repeated_lines(docs: DataFrame, similarity: float, folder: str) -> DataFram
         "check",
         size.alias("size"),
         F.transform(prefix, lambda r: r.bitwiseAND(F.lit(0x7FFFFFFF)).cast("int")).alias("prefix"),
-        F.when(size < LONG_LINE, _sketch("words")).alias("sketch"),
+        _sketch("words").alias("sketch"),
         F.when(size >= LONG_LINE, F.array(*(_sketch("words", quarter) for quarter in range(4)))).alias("wide"),
     )
-    # The quarters' bits together are those of all words.
-    together = reduce(Column.bitwiseXOR, (F.col("wide")[i] for i in range(4)))
-    ranked = ranked.withColumn("sketch", F.coalesce("sketch", together))
     one_of = (F.first(c).alias(c) for c in ("size", "prefix", "sketch", "wide"))
     sets = ranked.groupBy("set").agg(F.min("place").alias("first"), *one_of, F.min_by("check", "place").alias("first_check"), F.count("*").alias("n"))
     sets = stored(sets, "line-sets", folder)
