@@ -27,16 +27,13 @@ def header_map(lines: Column) -> Column:
     Names are lower-cased; the values of a name repeated in one record are
     joined by ', ' in order of appearance. No lines give an empty map.
     """
-    low = F.transform(lines, lambda h: F.struct(F.lower(h["name"]).alias("name"), h["value"].alias("value")))
-    names = F.filter(F.array_distinct(F.transform(low, lambda h: h["name"])), lambda n: n.isNotNull())
-    entries = F.transform(
-        names,
-        lambda n: F.struct(
-            n.alias("key"),
-            F.array_join(F.transform(F.filter(low, lambda h: h["name"] == n), lambda h: h["value"]), ", ").alias("value"),
-        ),
-    )
-    return F.coalesce(F.map_from_entries(entries), F.create_map().cast("map<string,string>"))
+    names = F.transform(lines["name"], lambda n: F.lower(n))
+    keys = F.array_distinct(F.array_compact(names))
+    # Without repeated names, names and values pair up; looking each name up in all lines costs far more.
+    single = F.transform(lines["value"], lambda v: F.coalesce(v, F.lit("")))
+    joined = F.transform(keys, lambda k: F.array_join(F.filter(lines, lambda h: F.lower(h["name"]) == k)["value"], ", "))
+    headers = F.when(F.size(keys) == F.size(lines), F.map_from_arrays(names, single)).otherwise(F.map_from_arrays(keys, joined))
+    return F.coalesce(headers, F.create_map().cast("map<string,string>"))
 
 
 def header_value(headers: Column, name: str) -> Column:

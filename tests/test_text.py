@@ -72,6 +72,26 @@ def test_header_map_merges_repeats_and_ignores_case(spark):
     assert (r.c, r.t, r.s) == ("a=1, b=2", "text/html", None)
 
 
+def test_header_map_of_odd_lines(spark):
+    # Header lines made up for the test: null names, values and lines, with and without a repeated name.
+    cases = [
+        ([("B", "1"), ("a", None)], {"b": "1", "a": ""}),
+        ([("B", "1"), (None, "2"), ("a", None), ("b", None), ("A", "3")], {"b": "1", "a": "3"}),
+        ([("", "1"), None], {"": "1"}),
+        ([], {}),
+        (None, {}),
+    ]
+    df = spark.createDataFrame([(i, lines) for i, (lines, _) in enumerate(cases)], "i int, h array<struct<name:string,value:string>>")
+    found = {r.i: r.m for r in df.select("i", R.header_map(F.col("h")).alias("m")).collect()}
+    assert found == {i: headers for i, (_, headers) in enumerate(cases)}
+
+
+def test_header_map_pairs_names_and_values_without_a_lookup(spark):
+    df = spark.createDataFrame([([("a", "1")],)], "h array<struct<name:string,value:string>>").repartition(1)
+    plan = df.select(R.header_map(F.col("h")))._jdf.queryExecution().executedPlan().toString()
+    assert "map_from_arrays(transform(h" in plan
+
+
 @pytest.mark.parametrize("text,entry,experience", [
     ("Entry-level, experienced staff", True, True),
     ("entry level. Experience helps. No experience needed", True, False),
