@@ -32,6 +32,8 @@ ship_by_value(M.__name__)
 
 POINTER = ["warc_filename", "warc_record_offset", "warc_record_length"]
 SPLIT_BYTES = 128 << 20
+#: Small files share a task up to this size in all, as a task has fixed costs of its own.
+SHARED_BYTES = 8 << 20
 #: Pages that one task fetches; records up to GAP bytes apart share a request of up to RANGE bytes.
 TASK_BYTES, GAP, RANGE = 32 << 20, 64 << 10, 8 << 20
 #: Payload bytes that a task sends to Spark at a time.
@@ -63,11 +65,25 @@ def _batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch
 
 
 class ArchivePart(InputPartition):
-    """The records that begin between two bytes of a file."""
+    """What one task reads: the records that begin between two bytes of a file, for one or more small files."""
 
-    def __init__(self, name: str, start: int, end: int):
-        super().__init__(name)
-        self.name, self.start, self.end = name, start, end
+    def __init__(self, spans: list[tuple[str, int, int]]):
+        super().__init__(spans)
+        self.spans = spans
+
+
+def _shared(spans: Iterable[tuple[str, int, int]], most: int) -> Iterator[list[tuple[str, int, int]]]:
+    """Neighbouring (name, start, end) spans together, up to most bytes; a larger one stays alone."""
+    group, size = [], 0
+    for span in spans:
+        length = span[2] - span[1]
+        if group and size + length > most:
+            yield group
+            group, size = [], 0
+        group.append(span)
+        size += length
+    if group:
+        yield group
 
 
 class ArchiveReader(DataSourceReader):
@@ -82,19 +98,19 @@ class ArchiveReader(DataSourceReader):
         fs, base = _folder(self.root)
         found = fs.get_file_info(pafs.FileSelector(base, recursive=True))
         files = sorted((f.path[len(base) :].lstrip("/"), f.size) for f in found if f.path.endswith((".warc", ".warc.gz")) and f.is_file)
-        return [ArchivePart(name, at, at + self.split) for name, size in files for at in range(0, size, self.split)] or [ArchivePart("", 0, 0)]
+        spans = ((name, at, min(at + self.split, size)) for name, size in files for at in range(0, size, self.split))
+        return [ArchivePart(group) for group in _shared(spans, min(self.split, SHARED_BYTES))] or [ArchivePart([])]
 
     def read(self, part: ArchivePart) -> Iterator[pa.RecordBatch]:
-        if not part.end:
-            return
         fs, base = _folder(self.root)
-        with fs.open_input_file(f"{base}/{part.name}") as file:
-            source = M.ByteSource(file.read_at, file.size())
-            yield from _batches(self._rows(part, source), self.schema)
-
-    def _rows(self, part: ArchivePart, source: M.ByteSource) -> Iterator[dict]:
-        for member in M.members(source, part.start, part.end):
-            row = M.record_row(member, part.name)
+        for name, start, end in part.spans:
+            with fs.open_input_file(f"{base}/{name}") as file:
+                source = M.ByteSource(file.read_at, file.size())
+                yield from _batches(self._rows(name, M.members(source, start, end)), self.schema)
+
+    def _rows(self, name: str, members: Iterable[M.Member]) -> Iterator[dict]:
+        for member in members:
+            row = M.record_row(member, name)
             if self.types and row.get("warc_type") and row["warc_type"] not in self.types:
                 continue
             if "payload_digest" in self.schema.names:
@@ -123,7 +139,8 @@ def read_archives(
 
     types keeps records of these WARC types, and damaged stretches whose type is unknown. Only
     the given columns leave the reader, so a scan without payload moves no payload. split_bytes
-    is the part of a file that one task reads; the rows do not depend on it. (A payload that
+    is the part of a file that one task reads, and small files share a task; the rows do not
+    depend on it. (A payload that
     itself holds an uncompressible archive file could be taken for records if a split or
     damage falls into it; a split_bytes beyond the file's size avoids the former.)
     """

@@ -15,7 +15,7 @@ from jobscope.plans import archive_jobs, page_jobs
 from jobscope.plans.data import load_index, load_records
 from jobscope.schemas import RECORD_SCHEMA
 from jobscope.sources import members as M
-from jobscope.sources.warc import _fetched, fetch_records, read_archives, read_warc, write_archives
+from jobscope.sources.warc import SHARED_BYTES, _fetched, _shared, fetch_records, read_archives, read_warc, write_archives
 
 
 def _record(number: int, kind: str = "response", body: bytes = b"", http: str = "", more: str = "") -> bytes:
@@ -112,6 +112,12 @@ def test_only_pointed_ranges_are_read():
     assert [s.pointers for s in M.joined_ranges([(0, 10), (10, 10), (20, 10)], gap=0, most=20)] == [[0, 1], [2]]
 
 
+def test_small_files_share_a_task_and_parts_of_large_ones_do_not():
+    spans = [("a", 0, 3), ("b", 0, 4), ("c", 0, 10), ("c", 10, 20), ("c", 20, 22), ("d", 0, 6), ("e", 0, 9)]
+    assert list(_shared(spans, 8)) == [spans[:2], spans[2:3], spans[3:4], spans[4:6], spans[6:]]
+    assert list(_shared([], 8)) == []
+
+
 # ------------------------------------------------------------------ over the stored records
 
 
@@ -151,6 +157,12 @@ def test_written_records_read_back_as_stored(spark, archive, sf0001):
     assert found.select(F.element_at("record_headers", -1)["value"] == F.col("record_id")).distinct().collect() == [(True,)]
 
 
+def test_many_small_files_are_read_by_few_tasks(spark, archive):
+    sizes = [os.path.getsize(os.path.join(d, f)) for d, _, names in os.walk(archive[0]) for f in names]
+    assert len(sizes) > 10
+    assert read_archives(spark, archive[0], ["record_id"]).rdd.getNumPartitions() <= 2 * sum(sizes) // SHARED_BYTES + 1
+
+
 def test_scan_gives_fields_maps_and_errors(spark, archive, sf0001):
     scanned = read_warc(spark, archive[0])
     fields = page_jobs.record_fields(spark, sf0001).where("warc_type = 'response'")
