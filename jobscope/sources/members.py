Archive files: read short records without reading far ahead

Symptom: archive_index spent most of its reading time in Python, where every record took 64 KB from the file, however short it was, and built a dictionary for each header line.
Evidence: reading 23,384 records in one process took 2.1 to 2.7 CPU seconds in six runs.
Fix: a record is read in pieces that start at 4 KB and double; header lines stay tuples and are searched by name once. Rows are the same, also in damaged files.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 906 -> 714 s, shuffle 1.46 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.65 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 271 -> 271 MB; at 6 GB of input CPU 4493 -> 3516 s, shuffle 8.75 -> 8.75 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 3.91 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 271 -> 271 MB; with hot keys, at 1 GB of input CPU 914 -> 724 s, shuffle 1.46 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.65 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 271 -> 271 MB.

@@ -52,10 +52,12 @@ class ByteSource:
         return b"".join(parts)
 
 
-def _inflated(source: ByteSource, at: int, end: int, step: int = 1 << 16) -> tuple[bytes, int, bool]:
+def _inflated(source: ByteSource, at: int, end: int, step: int = 1 << 12, most: int = 1 << 16) -> tuple[bytes, int, bool]:
     """What the member at a place holds, where it ends, and whether it is whole.
 
-    Of a damaged member, all up to about step bytes before the damage is returned.
+    The member is read in pieces of step bytes that double up to most, so that little is
+    read beyond the end of a short one. Of a damaged member, all up to about one piece
+    before the damage is returned.
     """
     unpack, parts = zlib.decompressobj(31), []
     while not unpack.eof:
@@ -67,6 +69,7 @@ def _inflated(source: ByteSource, at: int, end: int, step: int = 1 << 16) -> tup
         if not piece:
             return b"".join(parts), at, False
         at += len(piece)
+        step = min(2 * step, most)
     return b"".join(parts), at - len(unpack.unused_data), True
 
 
@@ -124,7 +127,7 @@ def members(source: ByteSource, start: int = 0, end: int | None = None) -> Itera
         data, after, whole = _inflated(source, at, source.size)
         if not whole:
             after = _next_record(source, at + 1)
-            data = _inflated(source, at, after, step=512)[0]
+            data = _inflated(source, at, after, step=512, most=512)[0]
         yield Member(at, after - at, data, whole)
         at = after
         if at < source.size and not _begins_record(source, at):
@@ -138,9 +141,9 @@ def member_at(data: bytes, offset: int) -> Member | None:
     source = ByteSource(lambda size, at: data[at : at + size], len(data))
     if not _begins_record(source, 0):
         return None
-    found, end, whole = _inflated(source, 0, len(data), step=1 << 16)
+    found, end, whole = _inflated(source, 0, len(data))
     if not whole:
-        found = _inflated(source, 0, len(data), step=512)[0]
+        found = _inflated(source, 0, len(data), step=512, most=512)[0]
     return Member(offset, end if whole else len(data), found, whole)
 
 
@@ -172,13 +175,17 @@ def joined_ranges(pointers: Sequence[tuple[int, int]], gap: int, most: int) -> I
 
 def header_lines(head: bytes) -> list[tuple[str, str]]:
     """Names and values of the header lines, in order."""
-    pairs = (line.partition(b":") for line in head.split(LINE_END))
-    return [(n.decode("utf-8", "replace").strip(), v.decode("utf-8", "replace").strip()) for n, colon, v in pairs if colon]
+    pairs = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n"))
+    return [(name.strip(), value.strip()) for name, colon, value in pairs if colon]
 
 
-def _values(lines: list[tuple[str, str]], name: str) -> str | None:
-    found = [v for n, v in lines if n.lower() == name]
-    return ", ".join(found) if found else None
+def _by_name(lines: list[tuple[str, str]]) -> dict[str, str]:
+    """Header values by lower-case name; those of a repeated name are joined."""
+    found: dict[str, str] = {}
+    for name, value in lines:
+        key = name.lower()
+        found[key] = f"{found[key]}, {value}" if key in found else value
+    return found
 
 
 def payload_digest(payload: bytes) -> str:
@@ -187,7 +194,7 @@ def payload_digest(payload: bytes) -> str:
 
 
 def record_row(member: Member, filename: str) -> dict[str, Any]:
-    """A member as a row; see ARCHIVE_SCHEMA in jobscope.schemas.
+    """A member as a row; see ARCHIVE_SCHEMA in jobscope.schemas. Header lines stay (name, value) tuples.
 
     error is 'unreadable' where no record can be made out. It is 'truncated' for a member
     that is cut off, a record marked as cut off, a response without a status line, and a
@@ -198,7 +205,8 @@ def record_row(member: Member, filename: str) -> dict[str, Any]:
     if not head.startswith(b"WARC/"):
         return row | {"record_headers": [], "http_headers": [], "payload": b"", "error": "unreadable"}
     headers = header_lines(head)
-    kind = (_values(headers, "warc-type") or "").lower() or None
+    named = _by_name(headers)
+    kind = named.get("warc-type", "").lower() or None
     if member.whole:
         block = block.removesuffix(HEAD_END)
     status, http = None, []
@@ -206,16 +214,16 @@ def record_row(member: Member, filename: str) -> dict[str, Any]:
         http_head, _, block = block.partition(HEAD_END)
         line, _, rest = http_head.partition(LINE_END)
         status, http = line.decode("utf-8", "replace") or None, header_lines(rest)
-    declared = _values(http, "content-length") or ""
-    cut = not member.whole or _values(headers, "warc-truncated") is not None
+    declared = _by_name(http).get("content-length", "")
+    cut = not member.whole or "warc-truncated" in named
     if kind == "response":
         cut |= status is None or declared.isdigit() and len(block) < int(declared)
     return row | {
-        "record_id": _values(headers, "warc-record-id"),
+        "record_id": named.get("warc-record-id"),
         "warc_type": kind,
-        "record_headers": [{"name": n, "value": v} for n, v in headers],
+        "record_headers": headers,
         "http_status_line": status,
-        "http_headers": [{"name": n, "value": v} for n, v in http],
+        "http_headers": http,
         "payload": block,
         "error": "truncated" if cut else None,
     }

@@ -80,6 +80,7 @@ def test_errors_follow_from_headers_and_length():
         "Content-Length: 3\r\n": None,
         "Content-Length: 4\r\n": "truncated",
         "content-length: many\r\n": None,
+        "Content-Length: 4\r\ncontent-length: 4\r\n": None,
     }
     for http, error in cases.items():
         assert M.record_row(M.Member(0, 1, _record(1, body=b"abc", http=http), True), "f")["error"] == error
@@ -89,6 +90,24 @@ def test_errors_follow_from_headers_and_length():
     assert M.record_row(M.Member(0, 1, _record(1, kind="metadata", http=None, body=b"a: b"), True), "f")["error"] is None
 
 
+def test_header_lines_with_broken_characters_and_odd_colons():
+    # Made up: cut-off characters before a colon, a line end and the end; a line without a colon.
+    head = b"a\xe2\x82: caf\xc3\xa9 \r\nno colon\r\n: b\xf0\x9f\r\nc::\xff\xc3"
+    assert M.header_lines(head) == [("a\ufffd", "caf\u00e9"), ("", "b\ufffd"), ("c", ":\ufffd\ufffd")]
+
+
+def test_short_records_are_not_read_far_beyond_their_end():
+    data, asked = b"".join(gzip.compress(_record(i, body=os.urandom(400))) for i in range(500)), []
+
+    class Noted(M.ByteSource):
+        def bytes(self, offset, length):
+            asked.append(len(found := super().bytes(offset, length)))
+            return found
+
+    assert len(list(M.members(Noted(lambda size, at: data[at : at + size], len(data))))) == 500
+    assert sum(asked) < 500 * 10_000
+
+
 def test_only_pointed_ranges_are_read():
     """Made up: a file that notes what is asked of it."""
     parts = [gzip.compress(_record(i, body=os.urandom(40_000))) for i in range(10)]
